@@ -91,26 +91,47 @@ def _parse(df: DataFrame, value: str, mode: str) -> DataFrame:
     )
 
 
-def _decide(text: Column, valid: Column, p: Column, value: Column, mode: str) -> Column:
-    """Stage 2: the outcome and the eight bronze columns as one struct."""
-    whole = starts_object(text) & single_value(text)
+def _stage(df: DataFrame, keep: list[str], **named: Column) -> DataFrame:
+    """Materialise ``named`` columns once per row behind a generator, so later
+    expressions read them instead of re-evaluating them."""
+    return df.select(
+        *keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in named.items()])))
+    )
+
+
+def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFrame:
+    """Add ``outcome`` and the eight bronze columns to every record.
+
+    Columns of ``df`` are carried through unchanged, so callers can keep
+    topic, partition, offset or timestamps next to the parsed change.
+    """
+    cols = list(df.columns)
+    parsed = _parse(df, value, mode)
+    text, p = F.col("_cf_text"), F.col("_cf_parsed")
     unparsed = p[UNPARSED].isNotNull()
+    names = ["before", "after", "source", "op", "ts_ms", "ts_us", "ts_ns"]
 
+    # Stage 2: is it one JSON object, where is the envelope, is it usable.
     if mode in ("wrapped", "auto"):
-        pay = p["payload"]
-        has_pay = pay.isNotNull() | has_key(text, "payload")
-        pay_bad = has_pay & pay.isNull()
+        has_pay = p["payload"].isNotNull() | has_key(text, "payload")
     else:
         has_pay = F.lit(False)
-        pay_bad = F.lit(False)
-
-    names = ["before", "after", "source", "op", "ts_ms", "ts_us", "ts_ns"]
+    staged = _stage(
+        parsed,
+        [*cols, "_cf_valid", "_cf_parsed", "_cf_text"],
+        _cf_whole=starts_object(text) & single_value(text),
+        _cf_has_pay=has_pay,
+    )
+    has_pay = F.col("_cf_has_pay")
+    pay = p["payload"]
     if mode == "wrapped":
         env = {n: pay[n] for n in names}
         time_bad = unparsed & pay.isNotNull()
+        pay_bad = has_pay & pay.isNull()
     elif mode == "bare":
         env = {n: p[n] for n in names}
         time_bad = unparsed
+        pay_bad = F.lit(False)
     else:
         env = {n: F.when(has_pay, pay[n]).otherwise(p[n]) for n in names}
         # A failure may sit in the level that is not used; re-parse the rare
@@ -119,51 +140,67 @@ def _decide(text: Column, valid: Column, p: Column, value: Column, mode: str) ->
             UNPARSED
         ].isNotNull()
         time_bad = unparsed & (~has_pay | payload_unparsed)
+        pay_bad = has_pay & pay.isNull()
+
+    # Stage 3: the envelope fields, and the structural verdict so far.
+    structural = (
+        F.when(F.col(value).isNull(), "tombstone")
+        .when(~F.col("_cf_valid"), "bad_utf8")
+        .when(~F.col("_cf_whole"), "bad_message")
+        .when(pay_bad, "bad_message")
+    )
+    enveloped = _stage(
+        staged,
+        cols,
+        _cf_early=structural,
+        _cf_time_bad=time_bad,
+        **{f"_cf_{n}": env[n] for n in names},
+    )
 
-    after, before = env["after"], env["before"]
+    # Stage 4: which image gives the key, and its raw token.
+    after, before = F.col("_cf_after"), F.col("_cf_before")
     after_obj = after.startswith("{")
     after_token = F.when(after_obj, F.get_json_object(after, "$.id"))
+    keyed = _stage(
+        enveloped,
+        [*cols, "_cf_early", "_cf_time_bad", *[f"_cf_{n}" for n in names]],
+        _cf_after_token=after_token,
+    )
+    after_token = F.col("_cf_after_token")
     consult_before = after_token.isNull()
     before_obj = before.startswith("{")
     before_token = F.when(consult_before & before_obj, F.get_json_object(before, "$.id"))
     image_bad = (after.isNotNull() & ~after_obj) | (
         consult_before & before.isNotNull() & ~before_obj
     )
-    token = F.coalesce(after_token, before_token)
-    holder = F.when(after_token.isNotNull(), after).otherwise(before)
-    key_bad = token.isNotNull() & ~integer_token(token, holder, "id")
+    tokens = _stage(
+        keyed,
+        [*cols, "_cf_early", "_cf_time_bad", *[f"_cf_{n}" for n in names]],
+        _cf_token=F.coalesce(after_token, before_token),
+        _cf_holder=F.when(after_token.isNotNull(), after).otherwise(before),
+        _cf_image_bad=image_bad,
+    )
 
+    # Stage 5: the outcome and the bronze columns.
+    token = F.col("_cf_token")
+    key_bad = token.isNotNull() & ~integer_token(token, F.col("_cf_holder"), "id")
     outcome = (
-        F.when(value.isNull(), "tombstone")
-        .when(~valid, "bad_utf8")
-        .when(~whole, "bad_message")
-        .when(pay_bad, "bad_message")
-        .when(image_bad, "bad_image")
+        F.when(F.col("_cf_early").isNotNull(), F.col("_cf_early"))
+        .when(F.col("_cf_image_bad"), "bad_image")
         .when(key_bad, "bad_key")
-        .when(time_bad, "bad_message")
+        .when(F.col("_cf_time_bad"), "bad_message")
         .otherwise("kept")
     )
-    return F.struct(
-        outcome.alias("outcome"),
-        token.try_cast("bigint").alias("id"),
-        before.alias("before_json"),
-        after.alias("after_json"),
-        env["source"].alias("source_json"),
-        env["op"].alias("op"),
-        env["ts_ms"].alias("ts_ms"),
-        env["ts_us"].alias("ts_us"),
-        env["ts_ns"].alias("ts_ns"),
-    )
-
-
-def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFrame:
-    """Add ``outcome`` and the eight bronze columns to every record.
-
-    Columns of ``df`` are carried through unchanged, so callers can keep
-    topic, partition, offset or timestamps next to the parsed change.
-    """
-    parsed = _parse(df, value, mode)
-    decided = _decide(
-        F.col("_cf_text"), F.col("_cf_valid"), F.col("_cf_parsed"), F.col(value), mode
+    return _stage(
+        tokens,
+        cols,
+        outcome=outcome,
+        id=token.try_cast("bigint"),
+        before_json=before,
+        after_json=after,
+        source_json=F.col("_cf_source"),
+        op=F.col("_cf_op"),
+        ts_ms=F.col("_cf_ts_ms"),
+        ts_us=F.col("_cf_ts_us"),
+        ts_ns=F.col("_cf_ts_ns"),
     )
-    return parsed.select(*df.columns, F.inline(F.array(decided)))

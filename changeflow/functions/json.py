@@ -7,6 +7,8 @@ first complete value. These helpers make the strict checks explicit.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,24 +54,49 @@ def has_key(text: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(key)), F.lit(False))
 
 
-def integer_token(token: Column, container: Column, field: str) -> Column:
+def _quoted_member(text: Column, field: str, compact: bool) -> Column:
+    """``text`` holds a member ``field`` whose value is a JSON string."""
+    if compact:
+        return text.contains(f'"{field}":"')
+    return text.rlike(f'"{re.escape(field)}"[ \\t\\r\\n]*:[ \\t\\r\\n]*"')
+
+
+def _typed_schema(path: list[str]) -> str:
+    ddl = "bigint"
+    for name in reversed(path[1:]):
+        ddl = f"struct<`{name}`: {ddl}>"
+    return f"`{path[0]}` {ddl}, {UNPARSED} string"
+
+
+def integer_token(token: Column, container: Column, field: str, compact: bool = True) -> Column:
     """Whether the JSON member ``field`` of ``container`` is an integer.
 
     ``token`` is ``get_json_object(container, '$.field')``, which removes the
     quotes of a string value. Integers are recognised from the token text;
     when the container holds a string-valued member of that name anywhere,
     the answer comes from a typed parse of the container instead, so the
-    string ``"17"`` is not taken for the number 17.
+    string ``"17"`` is not taken for the number 17. ``compact`` says the
+    container is Spark's own compact re-rendering (no white space).
     """
-    looks_integer = token.rlike(_INTEGER) & token.try_cast("bigint").isNotNull()
-    quoted = container.contains(f'"{field}":"')
-    typed_ok = F.from_json(container, f"`{field}` bigint, {UNPARSED} string", STRICT_OPTIONS)[
-        UNPARSED
-    ].isNull()
-    return F.when(~quoted, looks_integer).otherwise(looks_integer & typed_ok)
+    return _integer_check(token, container, [field], compact)
+
+
+def _integer_check(token: Column, container: Column, path: list[str], compact: bool) -> Column:
+    looks_integer = F.coalesce(
+        token.rlike(_INTEGER) & token.try_cast("bigint").isNotNull(), F.lit(False)
+    )
+    typed_ok = F.from_json(container, _typed_schema(path), STRICT_OPTIONS)[UNPARSED].isNull()
+    return F.when(~looks_integer, F.lit(False)).when(
+        ~_quoted_member(container, path[-1], compact), F.lit(True)
+    ).otherwise(typed_ok)
+
+
+def integer_path(text: Column, path: list[str], compact: bool = False) -> Column:
+    """The integer at ``$.a.b`` of a JSON object text, else NULL."""
+    token = F.get_json_object(text, "$." + ".".join(path))
+    return F.when(_integer_check(token, text, path, compact), token.try_cast("bigint"))
 
 
 def object_id(text: Column, field: str = "id") -> Column:
-    """The integer member ``field`` of a JSON object text, else NULL."""
-    token = F.get_json_object(text, f"$.{field}")
-    return F.when(integer_token(token, text, field), token.try_cast("bigint"))
+    """The integer member ``field`` of a compact JSON object text, else NULL."""
+    return integer_path(text, [field], compact=True)
