@@ -39,8 +39,7 @@ from changeflow.functions.json import (
     UNPARSED,
     has_key,
     integer_token,
-    single_value,
-    starts_object,
+    one_object,
 )
 
 MODES = ("wrapped", "bare", "auto")
@@ -119,7 +118,7 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
     staged = _stage(
         parsed,
         [*cols, "_cf_valid", "_cf_parsed", "_cf_text"],
-        _cf_whole=starts_object(text) & single_value(text),
+        _cf_whole=one_object(text),
         _cf_has_pay=has_pay,
     )
     has_pay = F.col("_cf_has_pay")

@@ -44,9 +44,22 @@ def single_value(text: Column) -> Column:
     return F.coalesce(length == 1, F.lit(False))
 
 
+def strict_syntax(text: Column) -> Column:
+    """The text parses under strict JSON rules.
+
+    Spark's JSON functions accept single quotes and raw control characters
+    (for Hive compatibility); a text holding either is checked again with a
+    strict ``from_json``, which ordinary records never pay for.
+    """
+    suspicious = text.contains("'") | text.rlike("[\\x00-\\x1f]")
+    strict_ok = F.from_json(text, f"{UNPARSED} string", STRICT_OPTIONS)[UNPARSED].isNull()
+    return F.when(~suspicious, F.lit(True)).otherwise(F.coalesce(strict_ok, F.lit(False)))
+
+
 def one_object(text: Column) -> Column:
-    """Exactly one JSON object: no array, scalar, truncation or trailing text."""
-    return starts_object(text) & single_value(text)
+    """Exactly one JSON object: no array, scalar, truncation or trailing text,
+    and nothing only a lenient parser accepts."""
+    return starts_object(text) & single_value(text) & strict_syntax(text)
 
 
 def has_key(text: Column, key: str) -> Column:

@@ -115,6 +115,6 @@ def test_filter_does_not_repeat_the_parse(spark, small):
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     filter_line = plan.splitlines()[0]
     assert filter_line.startswith("Filter") and "from_json" not in filter_line
-    # The main parse, plus two conditional re-parses for rare records
-    # (a failure beside a payload, a quoted id).
-    assert plan.count("from_json") == 3
+    # The main parse, plus three conditional re-parses for rare records
+    # (lenient-only syntax, a failure beside a payload, a quoted id).
+    assert plan.count("from_json") == 4
