@@ -2,8 +2,7 @@
 
 Everything here works row by row on pandas frames loaded from the same
 Parquet tables, with ``json.loads`` for parsing; it shares no code with the
-library beyond nothing at all, so agreement means the Spark plans compute
-what the rules say.
+library, so agreement means the Spark plans compute what the rules say.
 """
 
 from __future__ import annotations
@@ -59,6 +58,11 @@ def outcome_counts(feed):
     return counts
 
 
+#: Ids touched by rows that share a (topic, lsn) but differ; which of them is
+#: kept is left open, so tests leave those ids out of exact comparisons.
+CONFLICTED: set = set()
+
+
 def changes_of(rows):
     """rows: iterable of (topic, env) -> {(topic, lsn): change dict} keeping
     the first of each (topic, lsn)."""
@@ -70,6 +74,9 @@ def changes_of(rows):
         lsn = _int(src.get("lsn"))
         key = (topic, lsn)
         if key in seen:
+            other = seen[key]
+            if (other["id"], other["op"], other["after_json"]) != (env["id"], env["op"], env["after_json"]):
+                CONFLICTED.update({(topic, other["id"]), (topic, env["id"])})
             continue
         seen[key] = {
             "topic": topic,
