@@ -14,16 +14,24 @@ DEFAULT_INCLUDE = "public.customers"
 DEFAULT_AS_OF_MS = 1793836800000
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Tasks the cluster runs at once; inputs are parsed at least this wide."""
+    return spark.sparkContext.defaultParallelism
+
+
 def feed(spark: SparkSession, base: str) -> DataFrame:
-    return read_feed(spark, table_path(base, "feed_messages"))
+    return read_feed(spark, table_path(base, "feed_messages"), parallelism(spark))
 
 
 def feed_stream(spark: SparkSession, base: str) -> DataFrame:
-    return read_feed_stream(spark, table_path(base, "feed_messages"))
+    return read_feed_stream(
+        spark, table_path(base, "feed_messages"), min_partitions=parallelism(spark)
+    )
 
 
-def table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return read_table(spark, base, name)
+def table(spark: SparkSession, base: str, name: str, widen: bool = False) -> DataFrame:
+    """A table; ``widen`` spreads a narrow input before JSON-heavy work."""
+    return read_table(spark, base, name, parallelism(spark) if widen else None)
 
 
 def run_folders(spark: SparkSession, name: str) -> tuple[str, str]:

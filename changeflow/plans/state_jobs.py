@@ -22,7 +22,7 @@ from changeflow.streaming import jobs
 
 
 def _history(spark: SparkSession, base: str) -> DataFrame:
-    return table(spark, base, "bronze_customers")
+    return table(spark, base, "bronze_customers", widen=True)
 
 
 def customer_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -17,14 +17,31 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+def widen(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread a batch input over at least ``min_partitions`` tasks.
+
+    Parsing dominates the feed jobs; an input of few large files (or one
+    file with a single row group) would otherwise parse in one or two
+    tasks. An input already split at least that wide is left untouched, so
+    a large table never pays for the extra shuffle.
+    """
+    if not min_partitions or df.isStreaming:
+        return df
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
+def read_table(
+    spark: SparkSession, base: str, name: str, min_partitions: int | None = None
+) -> DataFrame:
+    return widen(spark.read.parquet(table_path(base, name)), min_partitions)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """A bounded read of every retained record stored as Parquet files in
     the Kafka source schema (a backfill or replay)."""
-    return spark.read.schema(FEED).parquet(path)
+    return widen(spark.read.schema(FEED).parquet(path), min_partitions)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -35,28 +52,39 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_table_stream(
-    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema,
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Parquet files of ``schema`` arriving in a folder, as a stream.
 
     A new query reads every file already present first (the file-source
     counterpart of starting from the earliest offset), then new files. A
     path naming a single file watches its folder for that file name.
+    ``min_partitions`` spreads each micro-batch over that many tasks, as the
+    Kafka source's ``minPartitions`` does for large topic partitions.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        df = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        df = reader.parquet(path)
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Records arriving as Parquet files in the Kafka source schema."""
-    return read_table_stream(spark, path, FEED, max_files_per_trigger)
+    return read_table_stream(spark, path, FEED, max_files_per_trigger, min_partitions)
 
 
 def kafka_options(
