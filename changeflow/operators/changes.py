@@ -155,12 +155,18 @@ def field_changes(chg: DataFrame, topic: str = "shopdb.public.customers") -> Dat
         & F.col("before_json").startswith("{")
         & F.col("after_json").startswith("{")
     )
-    b = F.from_json("before_json", "map<string,string>")
-    a = F.from_json("after_json", "map<string,string>")
+    # Values become VARIANT, whose JSON rendering is canonical: numbers by
+    # value, strings quoted, object keys sorted, arrays in order.
+    b = F.from_json("before_json", "map<string,variant>")
+    a = F.from_json("after_json", "map<string,variant>")
     pairs = both.select(b.alias("b"), a.alias("a")).select(
         "b", "a", F.explode(F.array_union(F.map_keys("b"), F.map_keys("a"))).alias("field")
     )
-    same = F.try_element_at("b", F.col("field")).eqNullSafe(F.try_element_at("a", F.col("field")))
+
+    def canonical(m: str) -> F.Column:
+        return F.coalesce(F.to_json(F.try_element_at(m, F.col("field"))), F.lit("null"))
+
+    same = canonical("b") == canonical("a")
     # Each counted update also contributes one row under a NULL field, which
     # carries the denominator through the same aggregation.
     marked = pairs.where(~same).select("field").unionByName(both.select(F.lit(None).cast("string").alias("field")))

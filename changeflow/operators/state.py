@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.times import day_of, day_of_us, micros_to_timestamp, millis_to_timestamp
 from changeflow.operators.bronze import CUSTOMER_TOPIC, of_topic, to_bronze
 from changeflow.operators.changes import changes
-from changeflow.schemas import BRONZE_COLUMNS, CUSTOMER_IMAGE
+from changeflow.schemas import BRONZE_COLUMNS
 
 STATE_COLUMNS = ["id", "op", "after_json", "lsn", "commit_ms"]
 
@@ -113,17 +113,47 @@ def history_scd2(chg: DataFrame, parts: int | None = None) -> DataFrame:
     )
 
 
-def typed_image(image: Column) -> Column:
-    """A customer row image as a typed struct; a missing key, JSON null or a
-    value of another type reads NULL."""
-    return F.from_json(image, CUSTOMER_IMAGE)
+_TEXT_FIELDS = ("name", "email", "country", "status", "notes", "prefs")
+
+_TYPED_IMAGE = ", ".join(
+    [f"`{f}` variant" for f in _TEXT_FIELDS]
+    + ["balance_cents bigint", "tags array<string>", "updated_at bigint"]
+)
+
+
+def with_typed_image(df: DataFrame, image: str, alias: str = "img") -> DataFrame:
+    """Add ``alias``: a customer row image parsed into a typed struct.
+
+    The image is parsed once (behind a generator, so later expressions read
+    the parsed value instead of repeating the parse). Text fields are read as
+    VARIANT so a value of another JSON type reads NULL instead of its
+    rendering; integers and the tag array are typed by the parser, which
+    leaves a mismatched value NULL.
+    """
+    raw = F.from_json(F.col(image), _TYPED_IMAGE)
+    parsed = df.select("*", F.inline(F.array(F.struct(raw.alias("_cf_raw")))))
+    r = F.col("_cf_raw")
+
+    def text(f: str) -> Column:
+        v = r[f]
+        return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+    typed = F.struct(
+        *[text(f).alias(f) for f in _TEXT_FIELDS],
+        r["balance_cents"].alias("balance_cents"),
+        r["tags"].alias("tags"),
+        r["updated_at"].alias("updated_at"),
+    )
+    return parsed.select(*df.columns, typed.alias(alias))
 
 
 def typed_changes(chg: DataFrame) -> DataFrame:
     """Customer changes with ``after`` parsed into typed columns."""
-    img = typed_image(F.col("after_json"))
-    rows = chg.where(F.col("after_json").isNotNull()).select(
-        "lsn", "id", "op", "commit_ms", img.alias("img")
+    rows = with_typed_image(
+        chg.where(F.col("after_json").isNotNull()).select(
+            "lsn", "id", "op", "commit_ms", "after_json"
+        ),
+        "after_json",
     )
     return rows.select(
         "lsn",
@@ -246,8 +276,8 @@ def reconcile(exports: DataFrame, chg: DataFrame) -> DataFrame:
     cut = times.select("version", F.unix_millis("exported_at").alias("at_ms"))
     dated = chg.join(F.broadcast(cut), chg["commit_ms"] <= cut["at_ms"])
     last = latest(dated, ["version", "id"], ["op", "after_json"])
-    state = last.where(F.col("op") != "d").select(
-        "version", "id", typed_image(F.col("after_json")).alias("img")
+    state = with_typed_image(
+        last.where(F.col("op") != "d").select("version", "id", "after_json"), "after_json"
     )
     state = state.select(
         "version",
