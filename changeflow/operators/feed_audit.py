@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.envelope import classify
 from changeflow.functions.json import has_key, one_object
 from changeflow.functions.text import raw_text
-from changeflow.functions.times import epoch_ms, hour_of
+from changeflow.functions.times import hour_of
 from changeflow.operators.changes import with_source
 
 POSITION = ["topic", "partition", "offset"]
@@ -93,7 +93,9 @@ def producer_retries(feed: DataFrame) -> DataFrame:
             "first_offset",
             "last_offset",
             "copies",
-            (epoch_ms(F.col("t1")) - epoch_ms(F.col("t0"))).alias("spread_ms"),
+            F.floor((F.unix_micros("t1") - F.unix_micros("t0")) / F.lit(1000))
+            .cast("bigint")
+            .alias("spread_ms"),
         )
     )
 

@@ -181,3 +181,42 @@ def kept_changes_of_topic(spark: SparkSession, base: str, topic: str) -> DataFra
     return bronze.to_bronze(of_topic(feed(spark, base), topic), "auto").where(
         F.col("id").isNotNull()
     )
+
+
+# Reference SQL (DuckDB) for the jobs whose result plain SQL can state; the
+# tests run it over the same tables and compare.
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS rows, count(DISTINCT "offset") AS positions,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM feed_messages
+GROUP BY topic, "partition"
+"""
+
+DEDUPE_FEED_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM feed_messages
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp"
+  FROM feed_messages WHERE value IS NOT NULL)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset") AS copies,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 1000 AS spread_ms
+FROM pos
+GROUP BY topic, "partition", key, value
+HAVING count(DISTINCT "offset") >= 2
+"""
+
+COMPACTED_TOPIC_VIEW_SQL = """
+SELECT topic, "partition", key, "offset", value
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+      FROM feed_messages WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""

@@ -79,3 +79,29 @@ def stream_current_state(spark: SparkSession, base: str) -> DataFrame:
     )
     drain(jobs.current_state_stream(seed, stream_changes, out, ckpt, True))
     return jobs.read_current_state(spark, out)
+
+
+# Reference SQL (DuckDB) for the jobs whose result plain SQL can state.
+
+_EMPTY_BRONZE_ROW = (
+    "id IS NULL AND before_json IS NULL AND after_json IS NULL AND source_json IS NULL "
+    "AND op IS NULL AND ts_ms IS NULL AND ts_us IS NULL AND ts_ns IS NULL"
+)
+
+BRONZE_DEDUPE_SQL = f"""
+SELECT DISTINCT id, before_json, after_json, source_json, op, ts_ms, ts_us, ts_ns
+FROM bronze_customers
+WHERE NOT ({_EMPTY_BRONZE_ROW})
+"""
+
+BRONZE_QUALITY_DAILY_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(ts_us / 86400000000) AS INTEGER) AS day,
+       count(*) AS rows,
+       count(*) FILTER (WHERE {_EMPTY_BRONZE_ROW}) AS empty_rows,
+       count(*) FILTER (WHERE id IS NULL) AS null_id_rows,
+       count(DISTINCT (id, before_json, after_json, source_json, op, ts_ms, ts_us, ts_ns))
+         AS distinct_rows,
+       count(*) FILTER (WHERE op IS NOT NULL AND op NOT IN ('c', 'u', 'd', 'r')) AS other_ops
+FROM bronze_customers
+GROUP BY 1
+"""

@@ -82,9 +82,9 @@ def test_producer_retries(spark, base, feed):
     want = set()
     for (topic, part, _, _), rs in groups.items():
         if len(rs) >= 2:
-            ts = [brute._ms(r.timestamp) for r in rs]
+            ts = [pd.Timestamp(r.timestamp).value for r in rs]
             offs = [r.offset for r in rs]
-            want.add((topic, part, min(offs), max(offs), len(rs), max(ts) - min(ts)))
+            want.add((topic, part, min(offs), max(offs), len(rs), (max(ts) - min(ts)) // 1_000_000))
     got = {tuple(r.values()) for r in _rows(feed_jobs.producer_retry_duplicates(spark, base))}
     assert got == want
 
