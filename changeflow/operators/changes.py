@@ -33,18 +33,28 @@ def with_source(df: DataFrame) -> DataFrame:
     )
 
 
+def change_rows(bronze: DataFrame) -> DataFrame:
+    """Bronze rows that are row changes (non-NULL id, operation c, u, d or r),
+    with their source fields; repeats not yet removed."""
+    return with_source(bronze.where(F.col("id").isNotNull() & F.col("op").isin(*ROW_OPS)))
+
+
 def changes(bronze: DataFrame, by: tuple[str, ...] = ("topic",)) -> DataFrame:
     """Distinct changes of a bronze history (with ``topic`` unless ``by`` is
     empty): non-NULL id, a row operation, one row per (``by``, lsn)."""
-    rows = bronze.where(F.col("id").isNotNull() & F.col("op").isin(*ROW_OPS))
-    return with_source(rows).dropDuplicates([*by, "lsn"])
+    return change_rows(bronze).dropDuplicates([*by, "lsn"])
 
 
-def feed_changes(feed: DataFrame) -> DataFrame:
-    """Distinct changes of every topic of a feed (envelopes read in auto mode)."""
+def feed_change_rows(feed: DataFrame) -> DataFrame:
+    """Row changes of every topic of a feed (auto mode), repeats included."""
     from changeflow.operators.bronze import multi_table
 
-    return changes(multi_table(feed))
+    return change_rows(multi_table(feed))
+
+
+def feed_changes(feed: DataFrame) -> DataFrame:
+    """Distinct changes of every topic of a feed (envelopes read in auto mode)."""
+    return feed_change_rows(feed).dropDuplicates(["topic", "lsn"])
 
 
 def counts_hourly(chg: DataFrame) -> DataFrame:

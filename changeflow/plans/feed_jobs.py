@@ -142,7 +142,7 @@ def change_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
 def stream_change_counts(spark: SparkSession, base: str) -> DataFrame:
     """Hourly counts maintained by a streaming query; returns its final rows."""
     out, ckpt = run_folders(spark, "change-counts")
-    drain(jobs.change_counts(feed_stream(spark, base), out, ckpt, True))
+    drain(*jobs.change_counts(feed_stream(spark, base), out, ckpt, True))
     return jobs.latest_counts(spark, out)
 
 
