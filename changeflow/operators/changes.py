@@ -79,8 +79,9 @@ def distinct_keys_daily_approx(chg: DataFrame, rsd: float = 0.01) -> DataFrame:
 def per_key_counts(chg: DataFrame) -> DataFrame:
     """Changes per (topic, id), with the topic total beside each row."""
     counts = chg.groupBy("topic", "id").agg(F.count(F.lit(1)).alias("changes"))
-    totals = chg.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_changes"))
-    # One row per topic: a handful of rows whatever the data size.
+    # Totals come from the per-key counts, so the changes are computed once;
+    # one row per topic is a handful of rows whatever the data size.
+    totals = counts.groupBy("topic").agg(F.sum("changes").alias("topic_changes"))
     return counts.join(F.broadcast(totals), "topic")
 
 
