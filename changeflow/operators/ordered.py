@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.session import work_dir
+
 _PART = "_cf_part"
 
 
@@ -32,6 +34,7 @@ def _partitions(df: DataFrame, parts: int | None) -> int:
 
 
 def _ranged(df: DataFrame, keys: Sequence[str], parts: int | None) -> DataFrame:
+    work_dir(df.sparkSession)  # the checkpoint needs the shared folder
     ranged = df.repartitionByRange(_partitions(df, parts), *keys).withColumn(
         _PART, F.spark_partition_id()
     )

@@ -200,7 +200,7 @@ def delivery_of(ts: Column, first_day: str = "2026-11-02", last: int = 7) -> Col
     return F.least(F.greatest(n, F.lit(1)), F.lit(last))
 
 
-def merge_steps(deliveries: DataFrame) -> DataFrame:
+def merge_steps(deliveries: DataFrame, last: int = 7) -> DataFrame:
     """Merge numbered deliveries of changes into a keyed state, one after
     another, and report each step.
 
@@ -227,7 +227,10 @@ def merge_steps(deliveries: DataFrame) -> DataFrame:
         F.count_if(~live_now & live_before).alias("removed"),
         F.count_if(live_now & live_before).alias("updated"),
     )
-    all_steps = deliveries.select("delivery").distinct()
+    # Every delivery 0..last reports a step, also one that brought nothing.
+    all_steps = deliveries.sparkSession.range(0, last + 1).select(
+        F.col("id").cast("int").alias("delivery")
+    )
     per_step = all_steps.join(steps, "delivery", "left").na.fill(0, ["inserted", "removed", "updated"])
     # Few rows (one per delivery): the running total is a tiny window.
     total = F.sum(F.col("inserted") - F.col("removed")).over(

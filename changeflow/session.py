@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,11 @@ def work_dir(spark: SparkSession) -> str:
         folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session without a shared folder: its own disk is
+        # the only one there is.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -209,7 +209,8 @@ def test_incidents_and_latest(spark, base):
         w = want[(g["connector"], g["first_poll_id"])]
         assert g["failed_polls"] == w["n"] and g["first_verdict"] == w["fv"]
         assert g["verdicts"] == sorted(w["verdicts"])
-        assert (g["ended_at"] is None) == (w["ended_at"] is None)
+        ended = None if w["ended_at"] is None else w["ended_at"].tz_localize(None).to_pydatetime()
+        assert g["ended_at"] == ended
     latest = {g["connector"]: g for g in _rows(health_jobs.latest_connector_status(spark, base))}
     for conn in {j[0] for j in judged}:
         last = max((j for j in judged if j[0] == conn), key=lambda j: (j[1], j[2]))
