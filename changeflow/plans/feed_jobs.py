@@ -183,7 +183,7 @@ def kept_changes_of_topic(spark: SparkSession, base: str, topic: str) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) for the jobs whose result plain SQL can state; the
+# SQL statements (DuckDB) of the results that plain SQL can state; the
 # tests run it over the same tables and compare.
 
 PARTITION_OFFSET_SUMMARY_SQL = """

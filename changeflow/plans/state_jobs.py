@@ -81,7 +81,7 @@ def stream_current_state(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_current_state(spark, out)
 
 
-# Reference SQL (DuckDB) for the jobs whose result plain SQL can state.
+# SQL statements (DuckDB) of the results that plain SQL can state.
 
 _EMPTY_BRONZE_ROW = (
     "id IS NULL AND before_json IS NULL AND after_json IS NULL AND source_json IS NULL "
