@@ -57,5 +57,20 @@ def outcome_counts(feed: DataFrame, mode: str = "auto") -> DataFrame:
     return classify(feed, mode).groupBy("topic").agg(F.count(F.lit(1)).alias("records"), *counts)
 
 
+def rejects_by_hour(feed: DataFrame, mode: str = "auto") -> DataFrame:
+    """Per topic, arrival hour and reason: records bronze ingestion drops.
+
+    A converter or producer fault shows up as a burst of one reason.
+    """
+    from changeflow.functions.times import hour_of
+
+    return (
+        classify(feed, mode)
+        .where(F.col("outcome").isin(*REJECT_REASONS))
+        .groupBy("topic", hour_of(F.col("timestamp")).alias("hour"), F.col("outcome").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
 def _plural(outcome: str) -> str:
     return {"tombstone": "tombstones"}.get(outcome, outcome)

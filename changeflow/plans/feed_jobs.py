@@ -91,6 +91,11 @@ def feed_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rejects_by_reason_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly counts of dropped records per topic and reason (auto mode)."""
+    return bronze.rejects_by_hour(feed(spark, base))
+
+
 def partition_offset_summary(spark: SparkSession, base: str) -> DataFrame:
     return feed_audit.partition_offsets(feed(spark, base))
 

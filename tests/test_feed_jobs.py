@@ -44,6 +44,17 @@ def test_outcome_counts_add_up(spark, base, feed):
         assert row["records"] == sum(row[k] for k in row if k not in ("topic", "records"))
 
 
+def test_rejects_by_reason_hourly(spark, base, feed):
+    want = Counter()
+    for j in brute.judged_feed(feed):
+        if j["outcome"].startswith("bad_"):
+            hour = pd.Timestamp(j["rec"].timestamp).floor("h").tz_localize(None)
+            want[(j["rec"].topic, hour, j["outcome"])] += 1
+    got = {(g["topic"], pd.Timestamp(g["hour"]), g["reason"]): g["records"]
+           for g in _rows(feed_jobs.rejects_by_reason_hourly(spark, base))}
+    assert got == dict(want)
+
+
 def test_bronze_rejects_and_backfill_partition_the_topic(spark, base, feed):
     topic = brute.CUSTOMERS
     rej = _rows(feed_jobs.bronze_rejects(spark, base))
