@@ -74,6 +74,7 @@ def with_following(
     bridge = firsts.select(
         _PART, F.lead("_cf_first").over(Window.orderBy(_PART)).alias("_cf_bridge")
     )
+    # One row per range partition: bounded by the partition count.
     joined = local.join(F.broadcast(bridge), _PART, "left")
     successor = F.coalesce(F.col("_cf_next"), F.col("_cf_bridge"))
     same = _same(group, successor)
@@ -109,6 +110,7 @@ def with_prior_max(
         F.min(gstruct).alias("_cf_first_group"), F.max(gstruct).alias("_cf_last_group")
     )
     # Greatest value of each partition's last group inside that partition.
+    # One row per range partition: bounded by the partition count.
     last_rows = ranged.join(F.broadcast(edges), _PART).where(
         F.struct(*[F.col(g).alias(g) for g in group]).eqNullSafe(F.col("_cf_last_group"))
     )
@@ -138,6 +140,7 @@ def with_prior_max(
             F.col("_cf_prev_group").eqNullSafe(F.col("_cf_first_group")), F.col("_cf_prev_run")
         ).alias("_cf_carry"),
     )
+    # One row per non-empty range partition: bounded by the partition count.
     joined = local.join(F.broadcast(carry), _PART, "left")
     starts_here = F.struct(*[F.col(g).alias(g) for g in group]).eqNullSafe(F.col("_cf_first_group"))
     carried = F.when(starts_here, F.col("_cf_carry"))

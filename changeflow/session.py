@@ -8,13 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings the jobs are written for. Times are UTC throughout, AQE re-plans
-#: shuffles at run time (partition coalescing and skew splitting).
+#: shuffles at run time (partition coalescing and skew splitting), and stream
+#: state lives in RocksDB so deduplication state can outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
