@@ -106,7 +106,9 @@ def orphan_tombstones(feed: DataFrame) -> DataFrame:
     tombstones = distinct_positions(
         feed.where(F.col("value").isNull()).select("topic", "partition", "offset", "key")
     )
-    deletes = (
+    # Copies of one record collapse map-side before the join, so a record
+    # delivered many times does not pile up on one join key.
+    deletes = distinct_positions(
         classify(feed.where(F.col("value").isNotNull()), "auto")
         .where((F.col("outcome") == "kept") & (F.col("op") == "d"))
         .select(
