@@ -58,8 +58,17 @@ def bronze_quality_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_merge_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the history (delivery 0) and each feed day (1..7) one after
+    another into a keyed state written after every step; report each step."""
+    folder, _ = run_folders(spark, "merge-steps")
     deliveries = state.delivered_changes(_history(spark, base), feed(spark, base), CUSTOMER_TOPIC)
-    return state.merge_steps(deliveries)
+    return state.merge_in_steps(deliveries, folder).select(
+        F.col("delivery").cast("int").alias("delivery"),
+        F.col("live_ids").cast("bigint").alias("live_ids"),
+        F.col("inserted").cast("bigint").alias("inserted"),
+        F.col("removed").cast("bigint").alias("removed"),
+        F.col("updated").cast("bigint").alias("updated"),
+    )
 
 
 def snapshot_reconciliation(spark: SparkSession, base: str) -> DataFrame:
