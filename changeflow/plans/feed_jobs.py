@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import bronze, changes, feed_audit, messages
 from changeflow.operators.bronze import of_topic
-from changeflow.operators.state import current_state
 from changeflow.plans.common import CUSTOMER_TOPIC, drain, feed, feed_stream, run_folders
 from changeflow.schemas import BRONZE_COLUMNS
 from changeflow.streaming import jobs
@@ -176,7 +175,13 @@ def field_change_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_state_all_topics(spark: SparkSession, base: str) -> DataFrame:
-    return current_state(_changes(spark, base), keys=("topic", "id")).select(
+    """One keyed state table per topic (a folder per topic in every batch)."""
+    from changeflow.operators import state_table
+
+    out, _ = run_folders(spark, "topic-state")
+    keys = ("topic", "id")
+    state_table.merge_into(spark, out, _changes(spark, base), keys, partition_by=("topic",))
+    return state_table.read_live(spark, out, keys).select(
         "topic", "id", "op", "after_json", "lsn", "commit_ms"
     )
 

@@ -30,7 +30,16 @@ def customer_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_customer_state(spark: SparkSession, base: str) -> DataFrame:
-    return state.current_state(customer_changes(spark, base))
+    """Upsert the bronze history into a keyed state table, then merge the
+    feed's changes as a later run, which costs only the new changes."""
+    from changeflow.operators import state_table
+    from changeflow.operators.changes import changes as distinct_changes_of
+
+    out, _ = run_folders(spark, "customer-state")
+    state_table.merge_into(spark, out, distinct_changes_of(_history(spark, base), by=()))
+    live = to_bronze(of_topic(feed(spark, base), CUSTOMER_TOPIC), "auto")
+    state_table.merge_into(spark, out, distinct_changes_of(live, by=()))
+    return state_table.read_live(spark, out)
 
 
 def customer_state_as_of(spark: SparkSession, base: str, at_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
