@@ -245,46 +245,44 @@ def merge_steps(deliveries: DataFrame, last: int = 7) -> DataFrame:
     )
 
 
+def states_per_delivery(deliveries: DataFrame, last: int = 7) -> DataFrame:
+    """The keyed state after each delivery 0..``last``: per id, the change with
+    the greatest lsn merged so far, deletes included (``delivery, id, lsn,
+    op``).
+
+    Each key collapses to at most one row per delivery, a running maximum
+    over those few rows gives the state from that delivery on, and each row
+    is repeated for the deliveries until the key's next change.
+    """
+    best = deliveries.groupBy("id", "delivery").agg(F.max(F.struct("lsn", "op")).alias("best"))
+    w = Window.partitionBy("id").orderBy("delivery")
+    running = best.select(
+        "id",
+        "delivery",
+        F.max("best").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+        F.coalesce(F.lead("delivery").over(w) - 1, F.lit(last)).alias("until"),
+    )
+    return running.select(
+        F.explode(F.sequence("delivery", "until")).alias("delivery"),
+        "id",
+        F.col("now.lsn").alias("lsn"),
+        F.col("now.op").alias("op"),
+    )
+
+
 def merge_in_steps(deliveries: DataFrame, folder: str, last: int = 7) -> DataFrame:
-    """Merge deliveries 0..``last`` one after another, writing the keyed state
-    after each, and report each step.
-
-    ``deliveries`` (``delivery, id, lsn, op``) is written once, partitioned by
-    delivery, so each step reads only its own changes. The state after step
-    ``d`` is ``<folder>/state/delivery=<d>``: per id the change with the
-    greatest lsn so far, deletes included (an older change arriving later is
-    ignored). A step's report compares it with the state before.
+    """Merge deliveries 0..``last`` one after another, write the keyed state
+    after each as ``<folder>/state/delivery=<d>``, and report each step.
+
+    The deliveries are materialised once; the states of all steps are
+    written by one job, and the report comes from the same per-key rows.
     """
     spark = deliveries.sparkSession
     staged = f"{folder}/deliveries"
-    deliveries.select("delivery", "id", "lsn", "op").write.partitionBy("delivery").parquet(staged)
-    changes_by_step = spark.read.parquet(staged)
-    cols = ["id", "lsn", "op"]
-    state = spark.createDataFrame([], "id bigint, lsn bigint, op string")
-    reports = []
-    for d in range(last + 1):
-        batch = changes_by_step.where(F.col("delivery") == d).select(*cols)
-        merged = latest(state.unionByName(batch), ["id"], ["op"]).select(*cols)
-        path = f"{folder}/state/delivery={d}"
-        merged.write.parquet(path)
-        now = spark.read.parquet(path)
-        both = state.alias("b").join(now.alias("n"), "id", "full")
-        live_b = F.coalesce(F.col("b.op") != "d", F.lit(False))
-        live_n = F.coalesce(F.col("n.op") != "d", F.lit(False))
-        moved = ~F.col("b.lsn").eqNullSafe(F.col("n.lsn"))
-        reports.append(
-            both.agg(
-                F.count_if(live_n).alias("live_ids"),
-                F.count_if(live_n & ~live_b).alias("inserted"),
-                F.count_if(~live_n & live_b).alias("removed"),
-                F.count_if(live_n & live_b & moved).alias("updated"),
-            ).select(F.lit(d).alias("delivery"), "*")
-        )
-        state = now
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    deliveries.select("delivery", "id", "lsn", "op").write.parquet(staged)
+    changes = spark.read.parquet(staged)
+    states_per_delivery(changes, last).write.partitionBy("delivery").parquet(f"{folder}/state")
+    return merge_steps(changes, last)
 
 
 def merge_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
