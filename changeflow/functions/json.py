@@ -108,8 +108,3 @@ def integer_path(text: Column, path: list[str], compact: bool = False) -> Column
     """The integer at ``$.a.b`` of a JSON object text, else NULL."""
     token = F.get_json_object(text, "$." + ".".join(path))
     return F.when(_integer_check(token, text, path, compact), token.try_cast("bigint"))
-
-
-def object_id(text: Column, field: str = "id") -> Column:
-    """The integer member ``field`` of a compact JSON object text, else NULL."""
-    return integer_path(text, [field], compact=True)

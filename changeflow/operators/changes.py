@@ -210,33 +210,35 @@ def arrival_lags(feed: DataFrame) -> DataFrame:
     return distinct_positions(lagged)
 
 
-def _nearest_rank(counts: DataFrame, group: list[str], p: float, name: str) -> DataFrame:
-    """Smallest lag with at least ``p`` of the group's lags at or below it."""
-    w = Window.partitionBy(*group).orderBy("lag_ms").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("cum", F.sum("n").over(w)).withColumn(
-        "total", F.sum("n").over(Window.partitionBy(*group))
-    )
-    need = F.ceil(F.col("total") * F.lit(p))
-    return cum.where(F.col("cum") >= need).groupBy(*group).agg(F.min("lag_ms").alias(name))
-
-
 def lag_hourly(feed: DataFrame) -> DataFrame:
     """Per topic and arrival hour: changes, exact nearest-rank p50 and p99,
     and the maximum lag.
 
     Lags are first counted per distinct value, so each hour's ranking works
-    on distinct lag values, not on every record.
+    on distinct lag values, not on every record; one window gives the
+    running and total counts, one aggregation picks both percentiles.
     """
     lags = arrival_lags(feed).select("topic", hour_of(F.col("timestamp")).alias("hour"), "lag_ms")
     counts = lags.groupBy("topic", "hour", "lag_ms").agg(F.count(F.lit(1)).alias("n"))
     group = ["topic", "hour"]
-    summary = counts.groupBy(*group).agg(
-        F.sum("n").cast("bigint").alias("changes"), F.max("lag_ms").alias("max_ms")
+    ordered = Window.partitionBy(*group).orderBy("lag_ms")
+    ranked = counts.select(
+        *group,
+        "lag_ms",
+        "n",
+        F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("n").over(Window.partitionBy(*group)).alias("total"),
     )
-    p50 = _nearest_rank(counts, group, 0.5, "p50_ms")
-    p99 = _nearest_rank(counts, group, 0.99, "p99_ms")
-    return summary.join(p50, group).join(p99, group).select(
-        "topic", "hour", "changes", "p50_ms", "p99_ms", "max_ms"
+
+    def nearest(p: float) -> F.Column:
+        # Smallest lag with at least p of the hour's lags at or below it.
+        return F.min(F.when(F.col("cum") >= F.ceil(F.col("total") * F.lit(p)), F.col("lag_ms")))
+
+    return ranked.groupBy(*group).agg(
+        F.sum("n").cast("bigint").alias("changes"),
+        nearest(0.5).alias("p50_ms"),
+        nearest(0.99).alias("p99_ms"),
+        F.max("lag_ms").alias("max_ms"),
     )
 
 

@@ -285,23 +285,6 @@ def merge_in_steps(deliveries: DataFrame, folder: str, last: int = 7) -> DataFra
     return merge_steps(changes, last)
 
 
-def merge_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert one batch of changes into a keyed state.
-
-    ``state`` and ``batch`` hold ``id, lsn, op, after_json, commit_ms``; the
-    state keeps deleted keys with their lsn so an older change arriving
-    later can not bring them back. The greater lsn wins per key.
-    """
-    cols = ["id", "lsn", "op", "after_json", "commit_ms"]
-    both = state.select(*cols).unionByName(batch.select(*cols))
-    return latest(both, ["id"], ["op", "after_json", "commit_ms"]).select(*cols)
-
-
-def live_rows(state: DataFrame) -> DataFrame:
-    """The current table from a merged state: keys not deleted."""
-    return state.where(F.col("op") != "d").select(*STATE_COLUMNS)
-
-
 IMAGE_FIELDS = ["name", "email", "country", "status", "balance_cents", "tags", "notes", "prefs",
                 "updated_at"]
 

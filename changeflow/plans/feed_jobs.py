@@ -10,7 +10,6 @@ wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.operators import bronze, changes, feed_audit, messages
 from changeflow.operators.bronze import of_topic
@@ -186,13 +185,6 @@ def current_state_all_topics(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def kept_changes_of_topic(spark: SparkSession, base: str, topic: str) -> DataFrame:
-    """Bronze rows of one topic in auto mode (a building block for callers)."""
-    return bronze.to_bronze(of_topic(feed(spark, base), topic), "auto").where(
-        F.col("id").isNotNull()
-    )
-
-
 # SQL statements (DuckDB) of the results that plain SQL can state; the
 # tests run it over the same tables and compare.
 

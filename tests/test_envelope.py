@@ -118,3 +118,12 @@ def test_filter_does_not_repeat_the_parse(spark, small):
     # The main parse, plus three conditional re-parses for rare records
     # (lenient-only syntax, a failure beside a payload, a quoted id).
     assert plan.count("from_json") == 4
+
+
+def test_strict_and_lenient_decoding(spark):
+    from changeflow.functions.text import lenient_text, strict_text
+
+    # Made-up byte strings: valid text, an invalid byte, and NULL.
+    df = spark.createDataFrame([(b"ok",), (b"a\xffb",), (None,)], "value binary")
+    rows = df.select(strict_text(F.col("value")).alias("s"), lenient_text(F.col("value")).alias("l")).collect()
+    assert [(r.s, r.l) for r in rows] == [("ok", "ok"), (None, "a\ufffdb"), (None, None)]
