@@ -118,7 +118,7 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
     staged = _stage(
         parsed,
         [*cols, "_cf_valid", "_cf_parsed", "_cf_text"],
-        _cf_whole=one_object(text),
+        _cf_whole=one_object(text, unparsed),
         _cf_has_pay=has_pay,
     )
     has_pay = F.col("_cf_has_pay")

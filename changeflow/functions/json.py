@@ -44,22 +44,28 @@ def single_value(text: Column) -> Column:
     return F.coalesce(length == 1, F.lit(False))
 
 
-def strict_syntax(text: Column) -> Column:
-    """The text parses under strict JSON rules.
+def strict_syntax(text: Column, parse_failed: Column | None = None) -> Column:
+    """The text parses under strict JSON rules as an object.
 
     Spark's JSON functions accept single quotes and raw control characters
-    (for Hive compatibility); a text holding either is checked again with a
-    strict ``from_json``, which ordinary records never pay for.
+    (for Hive compatibility); this checks with a strict ``from_json``.
+    ``parse_failed`` is the failure flag of a strict parse already made of
+    the same text: only a failed parse can hide such syntax, so the check
+    then runs for those records alone.
     """
-    suspicious = text.contains("'") | text.rlike("[\\x00-\\x1f]")
-    strict_ok = F.from_json(text, f"{UNPARSED} string", STRICT_OPTIONS)[UNPARSED].isNull()
-    return F.when(~suspicious, F.lit(True)).otherwise(F.coalesce(strict_ok, F.lit(False)))
+    # Only called for texts that start with "{", for which the parse always
+    # returns a row; a syntax error fills the unparsed-record column.
+    strict = F.from_json(text, f"{UNPARSED} string", STRICT_OPTIONS)
+    ok = F.coalesce(strict[UNPARSED].isNull(), F.lit(False))
+    if parse_failed is None:
+        return ok
+    return F.when(~parse_failed, F.lit(True)).otherwise(ok)
 
 
-def one_object(text: Column) -> Column:
+def one_object(text: Column, parse_failed: Column | None = None) -> Column:
     """Exactly one JSON object: no array, scalar, truncation or trailing text,
     and nothing only a lenient parser accepts."""
-    return starts_object(text) & single_value(text) & strict_syntax(text)
+    return starts_object(text) & single_value(text) & strict_syntax(text, parse_failed)
 
 
 def has_key(text: Column, key: str) -> Column:
