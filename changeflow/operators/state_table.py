@@ -6,7 +6,8 @@ change of one merge (a run or a micro-batch), deletes included, and
 to ``n``. Reading takes, per key, the change with the greatest lsn over the
 newest base and the batches after it, so a merge costs what the new changes
 cost, an older change merged later never replaces a newer one, and a
-deleted key keeps its lsn. No file is ever rewritten or deleted.
+deleted key keeps its lsn. No file is ever rewritten or deleted; a batch
+written twice after a failure only repeats rows, which the read merges.
 """
 
 from __future__ import annotations
@@ -39,10 +40,10 @@ def write_batch(
     changes: DataFrame, output: str, batch: int, keys: Sequence[str] = ("id",),
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Store the latest change per key of ``changes`` as batch ``batch``
-    (overwriting a half-written attempt of the same batch)."""
+    """Store the latest change per key of ``changes`` as batch ``batch``.
+    Writing a batch again (a replay) only adds rows the read merges away."""
     merged = latest(changes.select(*_columns(keys)), list(keys), VALUES).select(*_columns(keys))
-    writer = merged.write.mode("overwrite")
+    writer = merged.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{output}/log/batch={batch}")
@@ -83,7 +84,8 @@ def compact(spark: SparkSession, output: str, keys: Sequence[str] = ("id",)) ->
     """Fold every finished batch into a new base snapshot; reads then skip the
     folded batches. Returns the last batch folded in."""
     upto = complete(spark, f"{output}/log", "batch")[-1]
-    read_state(spark, output, keys).write.mode("overwrite").parquet(
-        f"{output}/base/upto={upto}"
-    )
+    if upto not in complete(spark, f"{output}/base", "upto"):
+        read_state(spark, output, keys).write.mode("append").parquet(
+            f"{output}/base/upto={upto}"
+        )
     return upto
