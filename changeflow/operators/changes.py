@@ -127,6 +127,24 @@ def heavy_hitters_approx(chg: DataFrame, share: float = 0.01, tracked: int = 163
     )
 
 
+def image_completeness_daily(chg: DataFrame, key: str = "id") -> DataFrame:
+    """Per topic and commit day: updates without a ``before`` image and
+    deletes whose ``before`` holds only the key.
+
+    Both drop to zero once the source table sends full row images, so the
+    day it switched shows directly.
+    """
+    before_keys = F.json_object_keys("before_json")
+    key_only = F.coalesce((F.size(before_keys) == 1) & F.array_contains(before_keys, key), F.lit(False))
+    op = F.col("op")
+    return chg.groupBy("topic", day_of_ms(F.col("commit_ms")).alias("day")).agg(
+        F.count_if(op == "u").alias("updates"),
+        F.count_if((op == "u") & F.col("before_json").isNull()).alias("updates_without_before"),
+        F.count_if(op == "d").alias("deletes"),
+        F.count_if((op == "d") & key_only).alias("deletes_key_only"),
+    )
+
+
 def transactions(chg: DataFrame) -> DataFrame:
     """One row per source transaction: size, tables, log range, commit time."""
     return (

@@ -161,6 +161,11 @@ def heavy_hitter_keys_approx(spark: SparkSession, base: str) -> DataFrame:
     return changes.heavy_hitters_approx(_changes(spark, base))
 
 
+def image_completeness_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic and day: updates without before images, key-only deletes."""
+    return changes.image_completeness_daily(_changes(spark, base))
+
+
 def transaction_summary(spark: SparkSession, base: str) -> DataFrame:
     return changes.transactions(_changes(spark, base))
 

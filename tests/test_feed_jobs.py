@@ -362,3 +362,25 @@ def test_current_state_all_topics(spark, base, feed):
     assert {(g["topic"], g["id"]): (g["op"], g["lsn"]) for g in got} == {
         k: (v["op"], v["lsn"]) for k, v in want.items()
     }
+
+
+def test_image_completeness_daily(spark, base, feed):
+    chg = brute.feed_changes(feed)
+    want = defaultdict(Counter)
+    for c in chg.values():
+        day = None if c["commit_ms"] is None else pd.Timestamp(c["commit_ms"], unit="ms").date()
+        w = want[(c["topic"], day)]
+        w["n"] += 1
+        if c["op"] == "u":
+            w["updates"] += 1
+            w["updates_without_before"] += c["before_json"] is None
+        if c["op"] == "d":
+            w["deletes"] += 1
+            before = json.loads(c["before_json"]) if c["before_json"] else None
+            w["deletes_key_only"] += isinstance(before, dict) and list(before) == ["id"]
+    got = _rows(feed_jobs.image_completeness_daily(spark, base))
+    assert len(got) == len(want)
+    for g in got:
+        w = want[(g["topic"], g["day"])]
+        for k in ("updates", "updates_without_before", "deletes", "deletes_key_only"):
+            assert g[k] == w[k], (g, k)
