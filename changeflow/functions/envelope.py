@@ -25,8 +25,11 @@ one outcome:
     Everything else, including a wrapped-mode root without ``payload``,
     which flattens to eight NULLs.
 
-The whole decision is one ``from_json`` per record plus cheap token scans;
-no Python runs per row, and it works unchanged on streaming DataFrames.
+The whole decision is one ``from_json`` per record plus two token scans
+(trailing text, and the key of an image); records whose parse failed get a
+strict re-check of their syntax, and the rare ones with a quoted id or a
+failure beside a payload a small typed re-parse. No Python runs per row,
+and it works unchanged on streaming DataFrames.
 """
 
 from __future__ import annotations
@@ -75,9 +78,8 @@ def _parse(df: DataFrame, value: str, mode: str) -> DataFrame:
     text = F.col(value).cast("string")
     valid = F.is_valid_utf8(text)
     parsed = F.when(valid, F.from_json(text, envelope_schema(mode), STRICT_OPTIONS))
-    cols = [c for c in df.columns]
     return df.select(
-        *cols,
+        *df.columns,
         F.inline(
             F.array(
                 F.struct(
