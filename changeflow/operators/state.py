@@ -289,6 +289,48 @@ IMAGE_FIELDS = ["name", "email", "country", "status", "balance_cents", "tags", "
                 "updated_at"]
 
 
+def states_at_exports(chg: DataFrame, cuts: list[tuple[int, int]]) -> DataFrame:
+    """The state (``version, id, lsn, op, after_json``) at each export time.
+
+    ``cuts`` holds (version, export epoch ms). Each change is assigned to the
+    first export at or after its commit; per key the latest change per
+    export is kept and carried forward over the few export rows of the key,
+    then repeated for the exports it stays valid for. Changes are shuffled
+    once, whatever the number of exports.
+    """
+    ordered = sorted(cuts, key=lambda c: c[1])
+    if not ordered:
+        return chg.sparkSession.createDataFrame(
+            [], "version int, id bigint, lsn bigint, op string, after_json string"
+        )
+    versions = F.array(*[F.lit(v) for v, _ in ordered])
+    first = None
+    for rank, (_, at_ms) in enumerate(ordered):
+        cond = F.col("commit_ms") <= F.lit(at_ms)
+        first = F.when(cond, rank) if first is None else first.when(cond, rank)
+    assigned = chg.where(F.col("commit_ms").isNotNull()).withColumn("_cf_rank", first)
+    best = assigned.where(F.col("_cf_rank").isNotNull()).groupBy("id", "_cf_rank").agg(
+        F.max(F.struct("lsn", "op", "after_json")).alias("best")
+    )
+    w = Window.partitionBy("id").orderBy("_cf_rank")
+    running = best.select(
+        "id",
+        "_cf_rank",
+        F.max("best").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+        F.coalesce(F.lead("_cf_rank").over(w) - 1, F.lit(len(ordered) - 1)).alias("_cf_until"),
+    )
+    spread = running.select(
+        "id", "now", F.explode(F.sequence("_cf_rank", "_cf_until")).alias("_cf_at")
+    )
+    return spread.select(
+        F.element_at(versions, F.col("_cf_at") + 1).alias("version"),
+        "id",
+        F.col("now.lsn").alias("lsn"),
+        F.col("now.op").alias("op"),
+        F.col("now.after_json").alias("after_json"),
+    )
+
+
 def reconcile(exports: DataFrame, chg: DataFrame) -> DataFrame:
     """Compare each export with the state rebuilt as of its export time.
 
@@ -297,13 +339,16 @@ def reconcile(exports: DataFrame, chg: DataFrame) -> DataFrame:
     null-safe, arrays in order).
     """
     rows = exports.dropDuplicates()
-    times = rows.groupBy("version").agg(F.max("exported_at").alias("exported_at"))
-    # One row per export version: a handful, broadcast to the changes.
-    cut = times.select("version", F.unix_millis("exported_at").alias("at_ms"))
-    dated = chg.join(F.broadcast(cut), chg["commit_ms"] <= cut["at_ms"])
-    last = latest(dated, ["version", "id"], ["op", "after_json"])
+    # One row per export version reaches the driver: the export times.
+    cuts = [
+        (r.version, r.at_ms)
+        for r in rows.groupBy("version")
+        .agg(F.unix_millis(F.max("exported_at")).alias("at_ms"))
+        .collect()
+    ]
+    states = states_at_exports(chg, cuts)
     state = with_typed_image(
-        last.where(F.col("op") != "d").select("version", "id", "after_json"), "after_json"
+        states.where(F.col("op") != "d").select("version", "id", "after_json"), "after_json"
     )
     state = state.select(
         "version",
