@@ -143,6 +143,24 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
         time_bad = unparsed & (~has_pay | payload_unparsed)
         pay_bad = has_pay & pay.isNull()
 
+    def image_is_string(name: str) -> Column:
+        # A string image re-emits without its quotes, so one holding "{...}"
+        # would pass for an object. Only records whose compact text holds a
+        # string value under that name get a typed re-parse of that image.
+        quoted = text.contains(f'"{name}":"')
+        image = f"`{name}` map<string,string>"
+        wrapped = F.from_json(text, f"payload struct<{image}>, {UNPARSED} string", STRICT_OPTIONS)
+        bare = F.from_json(text, f"{image}, {UNPARSED} string", STRICT_OPTIONS)
+        if mode == "wrapped":
+            failed = wrapped[UNPARSED].isNotNull()
+        elif mode == "bare":
+            failed = bare[UNPARSED].isNotNull()
+        else:
+            failed = F.when(has_pay, wrapped[UNPARSED].isNotNull()).otherwise(
+                bare[UNPARSED].isNotNull()
+            )
+        return F.when(~quoted, F.lit(False)).otherwise(F.coalesce(failed, F.lit(False)))
+
     # Stage 3: the envelope fields, and the structural verdict so far.
     structural = (
         F.when(F.col(value).isNull(), "tombstone")
@@ -155,28 +173,29 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
         cols,
         _cf_early=structural,
         _cf_time_bad=time_bad,
+        _cf_after_str=image_is_string("after"),
+        _cf_before_str=image_is_string("before"),
         **{f"_cf_{n}": env[n] for n in names},
     )
 
     # Stage 4: which image gives the key, and its raw token.
     after, before = F.col("_cf_after"), F.col("_cf_before")
-    after_obj = after.startswith("{")
+    after_obj = after.startswith("{") & ~F.col("_cf_after_str")
     after_token = F.when(after_obj, F.get_json_object(after, "$.id"))
     keyed = _stage(
         enveloped,
-        [*cols, "_cf_early", "_cf_time_bad", *[f"_cf_{n}" for n in names]],
+        [*cols, "_cf_early", "_cf_time_bad", "_cf_before_str", *[f"_cf_{n}" for n in names]],
         _cf_after_token=after_token,
+        _cf_after_bad=after.isNotNull() & ~after_obj,
     )
     after_token = F.col("_cf_after_token")
     consult_before = after_token.isNull()
-    before_obj = before.startswith("{")
+    before_obj = before.startswith("{") & ~F.col("_cf_before_str")
     before_token = F.when(consult_before & before_obj, F.get_json_object(before, "$.id"))
-    image_bad = (after.isNotNull() & ~after_obj) | (
-        consult_before & before.isNotNull() & ~before_obj
-    )
+    image_bad = F.col("_cf_after_bad") | (consult_before & before.isNotNull() & ~before_obj)
     tokens = _stage(
         keyed,
-        [*cols, "_cf_early", "_cf_time_bad", *[f"_cf_{n}" for n in names]],
+        [*cols, "_cf_early", "_cf_time_bad", "_cf_before_str", *[f"_cf_{n}" for n in names]],
         _cf_token=F.coalesce(after_token, before_token),
         _cf_holder=F.when(after_token.isNotNull(), after).otherwise(before),
         _cf_image_bad=image_bad,
@@ -192,12 +211,14 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
         .when(F.col("_cf_time_bad"), "bad_message")
         .otherwise("kept")
     )
+    # A string image kept beside an after image keeps its quotes.
+    quoted_before = F.regexp_extract(F.to_json(F.array(before)), r"^\[(.*)\]$", 1)
     return _stage(
         tokens,
         cols,
         outcome=outcome,
         id=token.try_cast("bigint"),
-        before_json=before,
+        before_json=F.when(F.col("_cf_before_str"), quoted_before).otherwise(before),
         after_json=after,
         source_json=F.col("_cf_source"),
         op=F.col("_cf_op"),

@@ -44,6 +44,12 @@ WRAPPED_CASES = [
     (b'{"payload":{"after":{"id":12345678901234567890}}}', "bad_key", None),
     (b'{"payload":{"after":"x","ts_ms":"soon"}}', "bad_image", None),
     (b'"text"', "bad_message", None),
+    # Images that are strings holding JSON are not objects.
+    (b'{"payload":{"after":"{\\"id\\":1}"}}', "bad_image", None),
+    (b'{"payload":{"before":"{\\"id\\":3}","op":"d"}}', "bad_image", None),
+    (b'{"payload":{"before":"{\\"id\\":3}","after":{"id":4}}}', "kept", 4),
+    (b'{"payload":{"after":"{}"}}', "bad_image", None),
+    (b'{"payload":{"after":{"id":5,"note":"x\\"after\\":\\"{"}}}', "kept", 5),
     (b"5", "bad_message", None),
 ]
 
@@ -115,9 +121,10 @@ def test_filter_does_not_repeat_the_parse(spark, small):
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     filter_line = plan.splitlines()[0]
     assert filter_line.startswith("Filter") and "from_json" not in filter_line
-    # The main parse, plus three conditional re-parses for rare records
-    # (lenient-only syntax, a failure beside a payload, a quoted id).
-    assert plan.count("from_json") == 4
+    # The main parse, plus conditional re-parses for rare records: lenient-only
+    # syntax, a failure beside a payload, a quoted id, and a string-valued
+    # after or before image at either level (four).
+    assert plan.count("from_json") == 8
 
 
 def test_strict_and_lenient_decoding(spark):
