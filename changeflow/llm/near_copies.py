@@ -8,13 +8,16 @@ similarity of at least ``threshold`` (in percent); a group is what links connect
    0.8 share no band once in 400,000 pairs. Only the two lowest bits of each
    minimum are kept besides, packed into 64 bytes.
 2. Equal sets are one class, so exact copies cost one row.
-3. In each band, every class meets one leader, a different one in each band,
-   instead of all others. The share of equal packed bits, less what chance
-   gives, estimates the similarity; the closest leader is checked on whole texts.
+3. In each band, every class meets one leader instead of all others: the first
+   in a random order of all classes, so that a large group has few leaders. The
+   share of equal packed bits, less what chance gives, estimates the similarity.
+   Each class is checked on whole texts against the closest leader and against
+   the first that is likely to be linked.
 4. Where a band still holds classes of several groups, the ones outside the
    leader's group are compared with all members, packed bits first and then
-   whole texts, in blocks that fit a task. So no link is lost, while a group of
-   n copies costs about n comparisons and not n squared.
+   whole texts, in blocks that fit a task and return one row per class. So no
+   link is lost, while a group of n copies costs about n comparisons and not n
+   squared.
 """
 
 from __future__ import annotations
@@ -93,11 +96,11 @@ def _same_bits(a: str, b: str) -> Column:
     return F.lit(MINIMA) - sum(differ[1:], differ[0])
 
 
-def least_same_bits(threshold: int) -> int:
-    """Minima that agree at the least for a similarity of ``threshold`` percent.
-    Two bits of unequal minima agree by chance once in four. Six standard deviations are left for luck."""
+def same_bits_at(threshold: int, deviations: int = 0) -> int:
+    """Minima that agree in both bits at a similarity of ``threshold`` percent,
+    less some standard deviations. Unequal minima agree by chance once in four."""
     agree = threshold / 100 * 3 / 4 + 1 / 4
-    return int(MINIMA * agree - 6 * (MINIMA * agree * (1 - agree)) ** 0.5)
+    return int(MINIMA * agree - deviations * (MINIMA * agree * (1 - agree)) ** 0.5)
 
 
 def _linked(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
@@ -145,33 +148,50 @@ def _in_blocks(members: DataFrame, others: DataFrame, key: str, most: int) -> tu
     return tuple(side.drop("ni", "nj").toDF(*(c for c in side.columns if c not in ("ni", "nj"))) for side in (left, right))
 
 
-def _near_groups(least: int):
-    """Which groups hold a member that looks like one of the others."""
+def _same(members: pa.Table, others: pa.Table) -> Iterator[np.ndarray]:
+    """For each of the others, how many minima agree in both bits with those of every member."""
+    a, b = (t.column("packed").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1).view(np.uint64) for t in (members, others))
+    half = MINIMA // 64
+    for x in b:
+        apart = a ^ x
+        yield MINIMA - np.bitwise_count(apart[:, :half] | apart[:, half:]).sum(axis=1, dtype=np.int64)
+
+
+def _pairs(rows: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([r[0] for r in rows], pa.int64()), "b": pa.array([r[1] for r in rows], pa.int64())})
+
+
+def _alike(least: int):
+    """Connect members and others that look alike but are in different groups: at most one pair for each of them."""
 
     def run(members: pa.Table, others: pa.Table) -> pa.Table:
-        packed = lambda t: t.column("packed").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1).view(np.uint64)
-        a, half = packed(members), MINIMA // 64
-        group, seen = members.column("component").to_numpy(), set()
-        for node, own, x in zip(others.column("node").to_pylist(), others.column("component").to_pylist(), packed(others)):
-            apart = a ^ x
-            same = MINIMA - np.bitwise_count(apart[:, :half] | apart[:, half:]).sum(axis=1, dtype=np.int64)
-            seen.update((node, int(g)) for g in np.unique(group[(same >= least) & (group != own)]))
-        rows = sorted(seen)
-        return pa.table({"node": pa.array([r[0] for r in rows], pa.int64()), "near": pa.array([r[1] for r in rows], pa.int64())})
+        ids = np.concatenate([t.column("node").to_numpy() for t in (members, others)])
+        group, label = members.column("component").to_numpy(), np.arange(len(ids))
+        for k, (own, same) in enumerate(zip(others.column("component").to_pylist(), _same(members, others)), len(group)):
+            near = np.flatnonzero((same >= least) & (group != own))
+            if len(near):
+                joined = np.unique(label[[*near, k]])
+                label[np.isin(label, joined)] = joined[0]
+        moved = np.flatnonzero(label != np.arange(len(ids)))
+        return _pairs(list(zip(ids[moved].tolist(), ids[label[moved]].tolist())))
 
     return run
 
 
-def _links(n: int, threshold: int):
-    """For each of the others one member that it is linked with, if there is any."""
+def _links(n: int, threshold: int, least: int):
+    """Link each of the others with one member of every group that it belongs with."""
 
     def run(members: pa.Table, others: pa.Table) -> pa.Table:
         sets = lambda t: [shingles(f, i, n) for f in [words(t.column("text").combine_chunks())] for i in range(t.num_rows)]
-        own, ids, found = sets(members), members.column("node").to_pylist(), []
-        for node, x in zip(others.column("node").to_pylist(), sets(others)):
-            partner = next((m for m, y in zip(ids, own) if _linked(x, y, threshold)), None)
-            found += [(node, partner)] if partner is not None else []
-        return pa.table({"a": pa.array([r[0] for r in found], pa.int64()), "b": pa.array([r[1] for r in found], pa.int64())})
+        own, ids, groups = sets(members), members.column("node").to_pylist(), members.column("component").to_pylist()
+        found = []
+        for node, group, x, same in zip(others.column("node").to_pylist(), others.column("component").to_pylist(), sets(others), _same(members, others)):
+            done = {group}
+            for k in np.flatnonzero(same >= least).tolist():
+                if groups[k] not in done and _linked(x, own[k], threshold):
+                    done.add(groups[k])
+                    found.append((node, ids[k]))
+        return _pairs(found)
 
     return run
 
@@ -203,44 +223,45 @@ def near_copies(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
 
     in_bands = nodes.select("node", F.explode("bands").alias("band"))
     leaders = in_bands.groupBy("band").agg(
-        F.min_by("node", F.xxhash64("band", "node")).alias("leader"), F.count("*").alias("size")
+        F.min_by("node", F.xxhash64("node")).alias("leader"), F.count("*").alias("size")
     ).where("size > 1")
     members = in_bands.join(leaders, "band").checkpoint()
     packed = nodes.select("node", "packed")
-    least = least_same_bits(threshold)
+    least = same_bits_at(threshold, deviations=6)
     near = (
         members.where("node != leader").select("node", "leader").distinct()
         .join(packed, "node")
         .join(packed.toDF("leader", "packed_leader"), "leader")
         .withColumn("same", _same_bits("packed", "packed_leader"))
         .where(F.col("same") >= least)
-        .groupBy("node").agg(F.max_by("leader", F.struct("same", "leader")).alias("leader"))
+        .groupBy("node").agg(
+            F.max_by("leader", F.struct("same", "leader")).alias("closest"),
+            F.min_by("leader", F.when(F.col("same") >= same_bits_at(threshold), F.xxhash64("leader"))).alias("first"),
+        )
+        .select("node", F.explode(F.array_distinct(F.array("closest", F.coalesce("first", "closest")))).alias("leader"))
     )
     links = confirm(near.toDF("a", "b"), docs, n, threshold).checkpoint()
     groups = saved(components(links))
 
     # What is left: bands with several groups, in which not every pair has met.
-    crowded = _labelled(members.where("size > 2"), groups)
+    crowded = _labelled(members, groups)
     mixed = crowded.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.max(F.when(F.col("node") == F.col("leader"), F.col("component"))).alias("main"),
     ).where("low != high").select("band", "main")
     crowded = crowded.join(mixed, "band").join(packed, "node").select("band", "main", "node", "component", "packed").checkpoint()
     left, right = _in_blocks(crowded.drop("main"), crowded.where("component != main").drop("main"), "band", SKETCH_BLOCK)
-    probes = (
-        left.groupBy("band", "i", "j").cogroup(right.groupBy("band", "i", "j"))
-        .applyInArrow(_near_groups(least), "node long, near long").distinct().checkpoint()
+    alike = left.groupBy("band", "i", "j").cogroup(right.groupBy("band", "i", "j")).applyInArrow(_alike(least), "a long, b long")
+    families = components(alike).withColumnRenamed("component", "family")
+    families = _labelled(families, groups).join(packed, "node").checkpoint()
+    main = families.groupBy("family", "component").count().groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    others = families.join(main, "family").where("component != main").drop("main")
+    left, right = (
+        docs.toDF("node", "text").join(_few(side.checkpoint()), "node").groupBy("family", "i", "j")
+        for side in _in_blocks(families, others, "family", TEXT_BLOCK)
     )
-    if not probes.isEmpty():
-        wanted = probes.select(F.col("near").alias("component")).distinct().checkpoint()
-        inside = _labelled(classes.select("node"), groups).join(_few(wanted), "component").select(F.col("component").alias("near"), "node")
-        left, right = _in_blocks(inside, probes, "near", TEXT_BLOCK)
-        left, right = (
-            docs.toDF("node", "text").join(_few(side.checkpoint()), "node").groupBy("near", "i", "j") for side in (left, right)
-        )
-        more = left.cogroup(right).applyInArrow(_links(n, threshold), "a long, b long")
-        links = links.union(more).checkpoint()
-        groups = components(links)
+    more = left.cogroup(right).applyInArrow(_links(n, threshold, least), "a long, b long")
+    groups = components(links.union(more))
     classes = _labelled(classes, groups)
     return sketches.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
