@@ -6,10 +6,25 @@ and the other tables, works on the whole of them and returns its result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.contamination import contamination
 from changeflow.llm.near_copies import near_copies
+from changeflow.llm.quality import quality
+from changeflow.llm.token_files import read_digests, write_tokens
+from changeflow.llm.url_rules import judge_urls
+
+#: Example rules for the ``pages`` table: verdict, host, start of the path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -23,3 +38,30 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_shingles", F.col("component").alias("component_id"),
         (F.col("doc_id") == F.col("component")).alias("kept"),
     )
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items.
+    From a twentieth of its words on a document is contaminated."""
+    found = contamination(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+        F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"), "spans",
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts over each document's text and whether it is fit for training."""
+    return quality(_read(spark, tables, "documents"))
+
+
+def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token ids, read the files back by key and sum them up."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return read_digests(write_tokens(_read(spark, tables, "documents"), path, end=2))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each crawled page may be used, by the rules for its own URL or its aliases."""
+    return judge_urls(_read(spark, tables, "pages"), URL_RULES)
