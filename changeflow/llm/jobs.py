@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.contamination import contamination
+from changeflow.llm.language_model import score_texts
 from changeflow.llm.near_copies import near_copies
+from changeflow.llm.pieces import decode, encode
 from changeflow.llm.quality import quality
 from changeflow.llm.token_files import read_digests, write_tokens
 from changeflow.llm.url_rules import judge_urls
@@ -65,3 +67,19 @@ def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each crawled page may be used, by the rules for its own URL or its aliases."""
     return judge_urls(_read(spark, tables, "pages"), URL_RULES)
+
+
+def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document as SentencePiece ids, and whether they decode to its text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = decode(encode(_read(spark, tables, "documents").select("doc_id", "text"), path), path)
+    same = F.translate(F.coalesce("text", F.lit("")), "\u2581", " ") == F.col("decoded")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("decodes"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents by a model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = _read(spark, tables, "documents").select("doc_id", "text")
+    scores = score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
