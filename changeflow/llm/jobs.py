@@ -16,6 +16,7 @@ from changeflow.llm.language_model import score_texts
 from changeflow.llm.near_copies import near_copies
 from changeflow.llm.pieces import decode, encode
 from changeflow.llm.quality import quality
+from changeflow.llm.repeats import repeated_passages
 from changeflow.llm.token_files import read_digests, write_tokens
 from changeflow.llm.url_rules import judge_urls
 
@@ -83,3 +84,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = _read(spark, tables, "documents").select("doc_id", "text")
     scores = score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that repeat passages of earlier ones, and where."""
+    return repeated_passages(_read(spark, tables, "documents"))

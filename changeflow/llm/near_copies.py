@@ -108,7 +108,7 @@ def _linked(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
     return 100 * both >= threshold * (len(a) + len(b) - both)
 
 
-def _few(ids: DataFrame) -> DataFrame:
+def few(ids: DataFrame) -> DataFrame:
     """Send a checkpointed table of ids to all tasks if it is small; else let it be shuffled."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
@@ -124,9 +124,9 @@ def confirm(pairs: DataFrame, docs: DataFrame, n: int, threshold: int) -> DataFr
                 good = [_linked(shingles(left, i, n), shingles(right, i, n), threshold) for i in range(part.num_rows)]
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).join(_few(pairs), "a")
+    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).join(few(pairs), "a")
     leaders = pairs.select("b").distinct().checkpoint()
-    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(_few(leaders), "b")
+    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(few(leaders), "b")
     return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
@@ -217,7 +217,7 @@ def near_copies(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
     sketches = docs.mapInArrow(_sketches(n), schema).checkpoint()
     full = sketches.where("n_shingles > 0")
     classes = full.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("node")).checkpoint()
-    nodes = full.join(_few(classes.select("node")), F.col("doc_id") == F.col("node"), "left_semi").select(
+    nodes = full.join(few(classes.select("node")), F.col("doc_id") == F.col("node"), "left_semi").select(
         F.col("doc_id").alias("node"), "packed", "bands"
     )
 
@@ -257,7 +257,7 @@ def near_copies(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
     main = families.groupBy("family", "component").count().groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     others = families.join(main, "family").where("component != main").drop("main")
     left, right = (
-        docs.toDF("node", "text").join(_few(side.checkpoint()), "node").groupBy("family", "i", "j")
+        docs.toDF("node", "text").join(few(side.checkpoint()), "node").groupBy("family", "i", "j")
         for side in _in_blocks(families, others, "family", TEXT_BLOCK)
     )
     more = left.cogroup(right).applyInArrow(_links(n, threshold, least), "a long, b long")

@@ -42,6 +42,13 @@ def sequence_hash(keys: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
+def window_hash(keys: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the runs of ``n`` keys that begin at ``starts``, for larger ``n``."""
+    power, inverse = _powers(1 << max(17, len(keys).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(keys * power[: len(keys)])])
+    return mix((sums[starts + n] - sums[starts]) * inverse[starts])
+
+
 class Words(NamedTuple):
     """The words of several texts, in order. Text ``i`` has the words from
     ``first[i]`` to before ``first[i + 1]``."""
