@@ -35,7 +35,7 @@ def model(path: str) -> Pieces:
 class Pieces:
     """The table of pieces and the words encoded so far."""
 
-    MOST = 1_000_000  #: words remembered, about 200 MB
+    MOST = 1_000_000  #: words remembered, about 200 MB; the frequent ones come early
     BLOCK = 1 << 16  #: characters whose lattice is held at once
 
     def __init__(self, path: str):
@@ -130,11 +130,14 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         cut = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if len(self.known) > self.MOST:
-            self.known.clear()
-        self._learn(list({word for found in cut for word in found} - self.known.keys()))
+        new = list({word for found in cut for word in found} - self.known.keys())
+        self._learn(new)
         known = self.known
-        return [[i for word in found for i in known[word]] for found in cut]
+        out = [[i for word in found for i in known[word]] for found in cut]
+        if len(known) > self.MOST:
+            for word in new:
+                del known[word]
+        return out
 
     def decode(self, ids: list[int]) -> str:
         raw = self.raw

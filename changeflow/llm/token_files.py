@@ -32,15 +32,6 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MANIFEST = "shard string, first_id long, n_docs long, n_tokens long"
 
 
-@lru_cache(maxsize=1)
-def tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True  # a text can't smuggle in control tokens
-    return found
-
-
 class Encoder:
     """Encodes texts, looking repeated words up instead of encoding them again.
 
@@ -50,29 +41,53 @@ class Encoder:
     and all texts of other tokenizers, are encoded whole.
     """
 
-    MOST = 1_000_000  #: words remembered, about 200 MB
+    MOST = 1_000_000  #: words remembered, about 200 MB; the frequent ones come early
     _WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
     _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
     def __init__(self, path: str):
-        self.machine, self.known = tokenizer(path), {}
+        from tokenizers import Tokenizer
+
+        self.machine, self.known = Tokenizer.from_file(path), {}
+        self.machine.encode_special_tokens = True  # a text can't smuggle in control tokens
         plan = json.loads(self.machine.to_str())
         first = plan["pre_tokenizer"] or {}
         self.by_word = not plan["normalizer"] and first.get("type") == "ByteLevel" and not first["add_prefix_space"] and first.get("use_regex", True)
-
-    def _whole(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.machine.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[list[int]]:
+        # Byte-level tokens are written with one character for each byte.
+        self.sizes = np.array([len(self.machine.id_to_token(i) or "") for i in range(self.machine.get_vocab_size())])
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.machine.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode words, a thousand in a row where white space keeps them apart."""
+        apart = [word for word in new if word[0] in " \t\n\v\f\r" and word[-1] not in " \t\n\v\f\r"]
+        rest = list(set(new).difference(apart))
+        self.known.update(zip(rest, self.whole(rest)))
+        rows = [apart[i : i + 1000] for i in range(0, len(apart), 1000)]
+        for row, ids in zip(rows, self.whole(["".join(row) for row in rows])):
+            ends = np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
+            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(word.encode()) for word in row])) + 1)
+            self.known.update(zip(row, (ids[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian integers of four bytes."""
         if not self.by_word:
-            return self._whole(texts)
+            return self.whole(texts)
         cut = [None if self._OTHER_SPACE.search(text) else self._WORD.findall(text) for text in texts]
-        if len(self.known) > self.MOST:
-            self.known = {}
         new = list({word for found in cut if found for word in found} - self.known.keys())
-        self.known.update(zip(new, self._whole(new)))
-        known = self.known
-        return [self._whole([text])[0] if found is None else [i for word in found for i in known[word]] for text, found in zip(texts, cut)]
+        self._learn(new)
+        out = [self.whole([text])[0] if found is None else b"".join(map(self.known.__getitem__, found)) for text, found in zip(texts, cut)]
+        if len(self.known) > self.MOST:
+            for word in new:
+                del self.known[word]
+        return out
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One for each Python worker, which keeps what it learned in earlier tasks."""
+    return Encoder(path)
 
 
 def _slot(keys: np.ndarray, seed: np.ndarray | int, n: int) -> np.ndarray:
@@ -138,14 +153,14 @@ def _print(keys: np.ndarray) -> np.ndarray:
 def _write(folder: str, path: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A repeated task writes files of its own; only those of the one that counts get into the list of shards.
-        name, keys, sizes, encode = f"{folder}/{uuid.uuid4().hex}", [], [], Encoder(path)
+        name, keys, sizes, encode = f"{folder}/{uuid.uuid4().hex}", [], [], encoder(path)
         files, target = FileSystem.from_uri(name)
         files.create_dir(target.rpartition("/")[0])
         kind = np.dtype("<u2" if encode.machine.get_vocab_size() <= 1 << 16 else "<u4")
         with files.open_output_stream(f"{target}.ids") as out:
             for part in in_slices(batches, most=1 << 20):
                 for found in encode([text or "" for text in part.column("text").to_pylist()]):
-                    ids = np.array([*found, end], kind)
+                    ids = np.append(np.frombuffer(found, "<u4"), end).astype(kind)
                     out.write(ids.tobytes())
                     sizes.append(len(ids))
                 keys += part.column("doc_id").to_pylist()
