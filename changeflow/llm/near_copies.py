@@ -222,9 +222,10 @@ def near_copies(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
     )
 
     in_bands = nodes.select("node", F.explode("bands").alias("band"))
-    leaders = in_bands.groupBy("band").agg(
+    # Written first, so that the join has a shuffle of its own, which adaptive execution splits where a band is very common.
+    leaders = saved(in_bands.groupBy("band").agg(
         F.min_by("node", F.xxhash64("node")).alias("leader"), F.count("*").alias("size")
-    ).where("size > 1")
+    ).where("size > 1").select("band", "leader"))
     members = in_bands.join(leaders, "band").checkpoint()
     packed = nodes.select("node", "packed")
     least = same_bits_at(threshold, deviations=6)

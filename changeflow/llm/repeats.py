@@ -92,9 +92,10 @@ def repeated_passages(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     found = saved(docs.mapInArrow(_paragraphs, "band long, content long, doc_id long, start int"), "paragraphs")
-    shared = found.groupBy("band").agg(
+    # Written first, so that the join has a shuffle of its own, which adaptive execution splits where a band is very common.
+    shared = saved(found.groupBy("band").agg(
         F.min("content").alias("lead"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
-    ).where("low < high").select("band", "lead")
+    ).where("low < high").select("band", "lead"))
     found = saved(found.join(shared, "band").select("content", "lead", "doc_id", "start"), "shared")
 
     pairs = saved(found.where("content != lead").select("content", "lead").distinct())
@@ -111,7 +112,7 @@ def repeated_passages(docs: DataFrame, threshold: int = 80) -> DataFrame:
     clusters = saved(components(links).withColumnRenamed("node", "content"))
 
     found = found.join(clusters, "content", "left").select("doc_id", "start", F.coalesce("component", "content").alias("cluster"))
-    keepers = found.groupBy("cluster").agg(F.min("doc_id").alias("keeper"))
+    keepers = saved(found.groupBy("cluster").agg(F.min("doc_id").alias("keeper")))
     copies = found.join(keepers, "cluster").where("doc_id > keeper").groupBy("doc_id").agg(
         F.collect_set("start").alias("starts"), F.array_sort(F.collect_set("keeper")).alias("copied_from")
     )
