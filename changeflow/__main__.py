@@ -4,7 +4,7 @@
 
 ``JOB`` is the name of a function in ``changeflow.plans`` (for example
 ``change_counts_hourly``). The result is written as Parquet to
-``OUTPUT_FOLDER`` when given, else the first rows are printed.
+``OUTPUT_FOLDER`` when given, else every row is printed as JSON.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from changeflow.plans import capture_jobs, feed_jobs, health_jobs, state_jobs
 from changeflow.session import RECOMMENDED_CONF
+from changeflow.streaming.sinks import print_rows
 
 MODULES = (feed_jobs, state_jobs, capture_jobs, health_jobs)
 
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
-        result.show(50, truncate=120)
+        print_rows(result)
 
 
 if __name__ == "__main__":

@@ -43,6 +43,7 @@ from changeflow.functions.json import (
     has_key,
     integer_token,
     one_object,
+    quoted_member,
 )
 
 MODES = ("wrapped", "bare", "auto")
@@ -145,9 +146,9 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
 
     def image_is_string(name: str) -> Column:
         # A string image re-emits without its quotes, so one holding "{...}"
-        # would pass for an object. Only records whose compact text holds a
+        # would pass for an object. Only records whose text holds a
         # string value under that name get a typed re-parse of that image.
-        quoted = text.contains(f'"{name}":"')
+        quoted = quoted_member(text, name, compact=False)
         image = f"`{name}` map<string,string>"
         wrapped = F.from_json(text, f"payload struct<{image}>, {UNPARSED} string", STRICT_OPTIONS)
         bare = F.from_json(text, f"{image}, {UNPARSED} string", STRICT_OPTIONS)

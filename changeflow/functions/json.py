@@ -36,12 +36,13 @@ def starts_object(text: Column) -> Column:
 def single_value(text: Column) -> Column:
     """The text holds exactly one well-formed JSON value and nothing after it.
 
-    Wrapping it in brackets turns trailing text or a second value into an
-    invalid array or an array of two; ``json_array_length`` is a token scan
-    that builds nothing.
+    Put in front of a 0 in brackets, one value makes an array of two. Trailing
+    text or a second value makes it invalid or longer, and a text that closes
+    the array itself leaves out the 0. ``json_array_length`` is a token scan that
+    builds nothing.
     """
-    length = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(length == 1, F.lit(False))
+    length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(length == 2, F.lit(False))
 
 
 def strict_syntax(text: Column, parse_failed: Column | None = None) -> Column:
@@ -73,7 +74,7 @@ def has_key(text: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(key)), F.lit(False))
 
 
-def _quoted_member(text: Column, field: str, compact: bool) -> Column:
+def quoted_member(text: Column, field: str, compact: bool) -> Column:
     """``text`` holds a member ``field`` whose value is a JSON string."""
     if compact:
         return text.contains(f'"{field}":"')
@@ -106,7 +107,7 @@ def _integer_check(token: Column, container: Column, path: list[str], compact: b
     )
     typed_ok = F.from_json(container, _typed_schema(path), STRICT_OPTIONS)[UNPARSED].isNull()
     return F.when(~looks_integer, F.lit(False)).when(
-        ~_quoted_member(container, path[-1], compact), F.lit(True)
+        ~quoted_member(container, path[-1], compact), F.lit(True)
     ).otherwise(typed_ok)
 
 

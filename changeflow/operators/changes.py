@@ -117,7 +117,10 @@ def heavy_hitters_approx(chg: DataFrame, share: float = 0.01, tracked: int = 163
     topic's changes (0.02% here). Keys are reported from three quarters of
     ``share``: every key at ``share`` is found and none below half of it.
     """
-    top = F.expr(f"approx_top_k(id, {min(tracked, 1000)}, {tracked})")
+    most = int(1 / (share * 0.75)) + 1  # so many keys can reach that share at most
+    if most > tracked:
+        raise ValueError(f"a share of {share} needs at least {most} tracked keys")
+    top = F.expr(f"approx_top_k(id, {most}, {tracked})")
     totals = chg.groupBy("topic").agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
     items = totals.select("topic", "n", F.explode("top").alias("item"))
     return items.where(F.col("item.count") >= F.col("n") * F.lit(share * 0.75)).select(

@@ -21,6 +21,9 @@ from changeflow.operators.state import latest
 from changeflow.streaming.sinks import list_names
 
 VALUES = ["op", "after_json", "commit_ms"]
+#: Columns are read with these types, else a topic named 0123, which names a
+#: folder, would come back as a number. Other keys are text.
+_TYPES = {"id": "bigint", "lsn": "bigint", "commit_ms": "bigint"}
 
 
 def complete(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -64,7 +67,8 @@ def merge_into(
 def read_state(spark: SparkSession, output: str, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Every key with its latest change, deletes included."""
     cols = _columns(keys)
-    log = spark.read.parquet(f"{output}/log")
+    schema = ", ".join(f"`{c}` {_TYPES.get(c, 'string')}" for c in cols)
+    log = spark.read.schema(f"{schema}, batch int").parquet(f"{output}/log")
     bases = complete(spark, f"{output}/base", "upto")
     if bases:
         upto = bases[-1]

@@ -10,13 +10,17 @@ wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from changeflow.operators import bronze, changes, feed_audit, messages
 from changeflow.operators.bronze import of_topic
 from changeflow.plans.common import CUSTOMER_TOPIC, drain, feed, feed_stream, run_folders
-from changeflow.schemas import BRONZE_COLUMNS
+from changeflow.schemas import BRONZE, BRONZE_COLUMNS
 from changeflow.streaming import jobs
 
+BY_TOPIC = StructType([*BRONZE, StructField("topic", StringType())])
+
 
 def bronze_ingest(spark: SparkSession, base: str, topic: str = CUSTOMER_TOPIC) -> DataFrame:
     """Stream one topic from the start into a Parquet bronze folder."""
@@ -57,11 +61,36 @@ def bronze_auto_envelope(spark: SparkSession, base: str, topic: str = CUSTOMER_T
     return spark.read.parquet(out).select(*BRONZE_COLUMNS)
 
 
+def replay_from_offsets(
+    spark: SparkSession, base: str, topic: str = CUSTOMER_TOPIC,
+    ranges: dict[int, tuple[int, int | None]] | None = None,
+    since: str = "2026-11-07 09:00:00+00", until: str = "2026-11-07 15:00:00+00",
+) -> DataFrame:
+    """Bronze rows of a topic between offsets, to repair what a fault spoilt.
+
+    ``ranges`` gives each partition's first offset and the one after its last
+    (None: up to the end). Without it they are found by record time: from the
+    least offset at or after ``since`` to the least at or after ``until``.
+    """
+    records = of_topic(feed(spark, base), topic)
+    if ranges is None:
+        at = lambda time: F.min(F.when(F.col("timestamp") >= F.lit(time).cast("timestamp"), F.col("offset")))
+        # One row per partition of the topic reaches the driver.
+        found = records.groupBy("partition").agg(at(since).alias("low"), at(until).alias("high"))
+        ranges = {r.partition: (r.low, r.high) for r in found.collect() if r.low is not None}
+    wanted = F.lit(False)
+    for partition, (low, high) in ranges.items():
+        part = (F.col("partition") == partition) & (F.col("offset") >= low)
+        wanted |= part if high is None else part & (F.col("offset") < high)
+    return bronze.to_bronze(records.where(wanted), "auto", keep=("partition", "offset"))
+
+
 def multi_table_bronze(spark: SparkSession, base: str) -> DataFrame:
     """Every topic flattened, one history folder per topic."""
     out, ckpt = run_folders(spark, "bronze-topics")
     drain(jobs.multi_table_to_parquet(feed_stream(spark, base), out, ckpt, True))
-    return spark.read.parquet(out).select("topic", *BRONZE_COLUMNS)
+    # Without the schema a topic named 0123 would come back as a number.
+    return spark.read.schema(BY_TOPIC).parquet(out).select("topic", *BRONZE_COLUMNS)
 
 
 def raw_archive(spark: SparkSession, base: str, topic: str = CUSTOMER_TOPIC) -> DataFrame:
@@ -72,14 +101,20 @@ def raw_archive(spark: SparkSession, base: str, topic: str = CUSTOMER_TOPIC) ->
 
 
 def print_values_text(spark: SparkSession, base: str, topic: str = CUSTOMER_TOPIC) -> DataFrame:
+    """Print every value of a topic as text, tombstones as None; return the same rows."""
+    drain(jobs.print_values(feed_stream(spark, base), topic, True, True))
     return messages.text_values(of_topic(feed(spark, base), topic))
 
 
 def print_nonnull_values(spark: SparkSession, base: str, topic: str = CUSTOMER_TOPIC) -> DataFrame:
+    """Print every value of a topic that is not a tombstone; return the same rows."""
+    drain(jobs.print_values(feed_stream(spark, base), topic, False, True))
     return messages.nonnull_text_values(of_topic(feed(spark, base), topic))
 
 
 def label_messages(spark: SparkSession, base: str, topic: str = CUSTOMER_TOPIC) -> DataFrame:
+    """Print a label for every message of a topic; return the same rows."""
+    drain(jobs.print_labels(feed_stream(spark, base), topic, True))
     return messages.labels(of_topic(feed(spark, base), topic))
 
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
+from changeflow.operators import capture
 from changeflow.plans import capture_jobs, health_jobs
 from tests import brute
 
@@ -234,3 +235,13 @@ def test_task_rows_and_failures(spark, base):
     failures = _rows(health_jobs.task_failure_summary(spark, base))
     bad = [g for g in got if g["task_state"] != "RUNNING"]
     assert sum(f["failed_polls"] for f in failures) == len(bad)
+
+
+def test_diff_pairs_versions_across_a_gap(spark, small):
+    exports = spark.read.parquet(f"{small}/customer_versions.parquet")
+    gap = capture.diff(exports.where("version != 3"))
+    assert {tuple(r) for r in gap.select("from_version", "to_version").distinct().collect()} == {(1, 2), (2, 4)}
+    rows = lambda v: {r.id for r in exports.where(f"version = {v}").select("id").collect()}
+    found = {(r.id, r.op) for r in gap.where("to_version = 4").collect()}
+    assert {i for i, op in found if op == "c"} == rows(4) - rows(2)
+    assert {i for i, op in found if op == "d"} == rows(2) - rows(4)

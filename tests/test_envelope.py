@@ -51,6 +51,10 @@ WRAPPED_CASES = [
     (b'{"payload":{"after":"{}"}}', "bad_image", None),
     (b'{"payload":{"after":{"id":5,"note":"x\\"after\\":\\"{"}}}', "kept", 5),
     (b"5", "bad_message", None),
+    # Text that closes an array around the message, and a space before a string image.
+    (b'{"payload":{"after":{"id":1}}}] junk', "bad_message", None),
+    (b'{"payload":{"after":{"id":1}}}]', "bad_message", None),
+    (b'{"payload":{"after": "{\\"id\\":1}"}}', "bad_image", None),
 ]
 
 

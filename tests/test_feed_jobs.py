@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.plans import feed_jobs
 from tests import brute
@@ -384,3 +385,14 @@ def test_image_completeness_daily(spark, base, feed):
         w = want[(g["topic"], g["day"])]
         for k in ("updates", "updates_without_before", "deletes", "deletes_key_only"):
             assert g[k] == w[k], (g, k)
+
+
+def test_replay_ranges_add_up(spark, small):
+    records = spark.read.parquet(f"{small}/feed_messages.parquet").where("topic = 'shopdb.public.customers'")
+    ends = {r[0]: (r[1], r[2]) for r in records.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()}
+    replay = lambda ranges: sorted(map(str, feed_jobs.replay_from_offsets(spark, small, ranges=ranges).collect()))
+    whole = replay({p: (low, None) for p, (low, _) in ends.items()})
+    middle = {p: (low + high) // 2 for p, (low, high) in ends.items()}
+    assert whole == sorted(replay({p: (ends[p][0], m) for p, m in middle.items()}) + replay({p: (m, None) for p, m in middle.items()}))
+    assert len(whole) == feed_jobs.bronze_auto_envelope(spark, small).count()
+    assert 0 < feed_jobs.replay_from_offsets(spark, small).count() < len(whole)

@@ -26,7 +26,7 @@ def wide_feed(spark, small):
     spark.read.parquet(os.path.join(small, "feed_messages.parquet")).repartition(16).write.mode(
         "overwrite"
     ).parquet(folder)
-    return read_feed(spark, folder, min_partitions=spark.sparkContext.defaultParallelism)
+    return read_feed(spark, folder)
 
 
 def test_bronze_is_one_stage_reading_two_columns(wide_feed):
