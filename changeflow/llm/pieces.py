@@ -35,7 +35,7 @@ def model(path: str) -> Pieces:
 class Pieces:
     """The table of pieces and the words encoded so far."""
 
-    MOST = 1_000_000  #: words remembered, about 200 MB; the frequent ones come early
+    MOST = 300_000  #: words remembered, about 60 MB; the frequent ones come early
     BLOCK = 1 << 16  #: characters whose lattice is held at once
 
     def __init__(self, path: str):
@@ -64,7 +64,7 @@ class Pieces:
         joined = {c for i in plain if len(texts[i]) > 1 for c in texts[i]} - {SPACE}
         inner = "".join(map(re.escape, sorted(joined)))
         self.word = re.compile(f"{SPACE}*[{inner}]+|{SPACE}+|[^{SPACE}]", re.S)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as integers of four bytes
 
     def _hashes(self, codes: np.ndarray) -> list[np.ndarray]:
         """By length from 1 up, the hashes of the substrings from every character on."""
@@ -119,26 +119,30 @@ class Pieces:
                 row, start = np.nonzero(sizes)
                 ids = edges[row, start, sizes[row, start]]
                 cuts = np.searchsorted(row, np.arange(len(part) + 1)).tolist()
-                flat, starts = ids.tolist(), start.tolist()
+                flat = ids.tobytes()
                 whole = np.logical_and.reduceat(ids >= 0, cuts[:-1])
                 for i, word in enumerate(part):
-                    found = flat[cuts[i] : cuts[i + 1]]
+                    found = flat[4 * cuts[i] : 4 * cuts[i + 1]]
                     if not whole[i]:  # characters without a piece are spelt in bytes
-                        spelt = [[x] if x >= 0 else [self.bytes[b] for b in word[s].encode()] for x, s in zip(found, starts[cuts[i] : cuts[i + 1]])]
-                        found = [x for piece in spelt for x in piece]
+                        own = slice(cuts[i], cuts[i + 1])
+                        spelt = [[x] if x >= 0 else [self.bytes[b] for b in word[s].encode()] for x, s in zip(ids[own].tolist(), start[own].tolist())]
+                        found = np.array([x for piece in spelt for x in piece], np.int32).tobytes()
                     self.known[word] = found
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as integers of four bytes."""
         cut = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         new = list({word for found in cut for word in found} - self.known.keys())
         self._learn(new)
-        known = self.known
-        out = [[i for word in found for i in known[word]] for found in cut]
-        if len(known) > self.MOST:
+        out = [b"".join(map(self.known.__getitem__, found)) for found in cut]
+        if len(self.known) > self.MOST:
             for word in new:
-                del known[word]
+                del self.known[word]
         return out
 
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed(texts)]
+
     def decode(self, ids: list[int]) -> str:
         raw = self.raw
         text = b"".join([raw[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")
@@ -153,8 +157,10 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(path)
         for part in in_slices(batches, most=2 << 20):
-            ids = pieces.encode([text or "" for text in part.column("text").to_pylist()])
-            yield part.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+            found = pieces.packed([text or "" for text in part.column("text").to_pylist()])
+            ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+            ids = pa.array(np.frombuffer(b"".join(found), np.int32))
+            yield part.append_column("ids", pa.ListArray.from_arrays(pa.array(ends), ids))
 
     docs = docs.drop("ids")
     schema = StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))])
