@@ -12,10 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from changeflow.plans import capture_jobs, feed_jobs, health_jobs, state_jobs
-from changeflow.session import RECOMMENDED_CONF
+from changeflow.session import start
 from changeflow.streaming.sinks import print_rows
 
 MODULES = (feed_jobs, state_jobs, capture_jobs, health_jobs)
@@ -36,11 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", nargs="?")
     args = parser.parse_args(argv)
     job = find_job(args.job)
-    builder = SparkSession.builder.appName(f"changeflow-{args.job}")
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    result = job(spark, args.tables)
+    result = job(start(args.job), args.tables)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -101,9 +101,11 @@ def _stage(df: DataFrame, keep: list[str], **named: Column) -> DataFrame:
     )
 
 
-def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFrame:
+def classify(df: DataFrame, mode: str = "auto", value: str = "value", key: str = "id") -> DataFrame:
     """Add ``outcome`` and the eight bronze columns to every record.
 
+    ``key`` is the integer field of the row images that becomes the column ``id``.
+
     Columns of ``df`` are carried through unchanged, so callers can keep
     topic, partition, offset or timestamps next to the parsed change.
     """
@@ -182,7 +184,7 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
     # Stage 4: which image gives the key, and its raw token.
     after, before = F.col("_cf_after"), F.col("_cf_before")
     after_obj = after.startswith("{") & ~F.col("_cf_after_str")
-    after_token = F.when(after_obj, F.get_json_object(after, "$.id"))
+    after_token = F.when(after_obj, F.get_json_object(after, f"$['{key}']"))
     keyed = _stage(
         enveloped,
         [*cols, "_cf_early", "_cf_time_bad", "_cf_before_str", *[f"_cf_{n}" for n in names]],
@@ -192,7 +194,7 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
     after_token = F.col("_cf_after_token")
     consult_before = after_token.isNull()
     before_obj = before.startswith("{") & ~F.col("_cf_before_str")
-    before_token = F.when(consult_before & before_obj, F.get_json_object(before, "$.id"))
+    before_token = F.when(consult_before & before_obj, F.get_json_object(before, f"$['{key}']"))
     image_bad = F.col("_cf_after_bad") | (consult_before & before.isNotNull() & ~before_obj)
     tokens = _stage(
         keyed,
@@ -204,7 +206,7 @@ def classify(df: DataFrame, mode: str = "auto", value: str = "value") -> DataFra
 
     # Stage 5: the outcome and the bronze columns.
     token = F.col("_cf_token")
-    key_bad = token.isNotNull() & ~integer_token(token, F.col("_cf_holder"), "id")
+    key_bad = token.isNotNull() & ~integer_token(token, F.col("_cf_holder"), key)
     outcome = (
         F.when(F.col("_cf_early").isNotNull(), F.col("_cf_early"))
         .when(F.col("_cf_image_bad"), "bad_image")

@@ -24,14 +24,17 @@ def of_topic(feed: DataFrame, topic: str | None) -> DataFrame:
     return feed if topic is None else feed.where(F.col("topic") == topic)
 
 
-def to_bronze(feed: DataFrame, mode: str = "wrapped", keep: tuple[str, ...] = ()) -> DataFrame:
+def to_bronze(
+    feed: DataFrame, mode: str = "wrapped", keep: tuple[str, ...] = (), key: str = "id"
+) -> DataFrame:
     """Kept records as the eight bronze columns, after the ``keep`` columns.
 
     ``mode`` is where the envelope is read: ``wrapped`` (under ``payload``),
     ``bare`` (at the root) or ``auto`` (``payload`` when the root has it).
+    ``key`` is the images' key field.
     """
     return (
-        classify(feed, mode)
+        classify(feed, mode, key=key)
         .where(F.col("outcome") == "kept")
         .select(*keep, *BRONZE_COLUMNS)
     )

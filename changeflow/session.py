@@ -22,6 +22,14 @@ RECOMMENDED_CONF = {
 }
 
 
+def start(name: str) -> SparkSession:
+    """A session with the recommended settings, for a job run from the command line."""
+    builder = SparkSession.builder.appName(f"changeflow-{name}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and intermediate tables.
 
