@@ -1,16 +1,16 @@
 """Katz backoff model of word pairs, learned from and applied to whole corpora.
 
-The 65,534 most frequent words, the end of a text and all rarer words together
-are classes. A token's probability is that of its class after the class before
-it, times, for a rare word, that of the word among rare ones:
+Every word of the training texts and the end of a text have contexts of their
+own. A token's probability depends on the one before it:
 
-- A pair seen r times after a class seen n times has r / n, discounted for r up
-  to five by Good-Turing estimates.
-- Other pairs back off to the single class, times a weight of the class before
-  that makes the sum over all classes exactly one.
+- A pair seen r times has r / n, where n is how often its first word came,
+  discounted for r up to five by Good-Turing estimates.
+- Other pairs back off to the probability of the second word by itself, times a
+  weight of the first that makes the sum over all words exactly one. Words that
+  training doesn't have count as one, which no pair has.
 
-As classes are bounded, so is what is known of each: those tables go to all
-tasks. Pairs, whose number grows with the corpus, stay in partitions by hash; the
+What is known of the most frequent words goes to all tasks, and that of others is
+joined. Pairs, whose number grows with the corpus, stay in partitions by hash; the
 texts' pairs are brought to them. Pairs travel as packed arrays, added up first.
 """
 
@@ -21,48 +21,58 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.tables import saved
 from changeflow.llm.words import in_slices, mix, words
 
-CLASSES = 1 << 16
-#: Words whose counts go to all tasks, 12 MB. Counts of others are joined.
+#: Words that all tasks know, 36 MB. What is known of others is joined.
 FREQUENT = 1_000_000
 #: Pairs that a partition holds about, before equal ones are added up.
-PART_PAIRS = 4_000_000
+PART_PAIRS = 2_000_000
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
-_END = np.uint64(0x5851F42D4C957F2D)
-_RARE = CLASSES - 1
+#: Set in the hash of every word. Frequent words have their rank as code, others the hash.
+_HASHED = np.uint64(1 << 63)
+_END = np.uint64(0x5851F42D4C957F2D) | _HASHED
 
 
 class Vocabulary(NamedTuple):
     keys: np.ndarray  #: hashes of the most frequent tokens, sorted
-    counts: np.ndarray
-    classes: np.ndarray  #: their classes, uint16
+    ranks: np.ndarray  #: their ranks by count, from 0
+    counts: np.ndarray  #: by rank
     total: int  #: training tokens
     distinct: int  #: different ones
-    sizes: np.ndarray  #: tokens in each class
+    spread: int  #: ranks below this have too many pairs for one partition
+
+    @property
+    def base(self) -> float:
+        """What a count plus a half is divided by for the probability of a single word."""
+        return self.total + 0.5 * (self.distinct + 1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of each text, an end after each, and the number of each token's text."""
     found = words(texts)
-    keys = np.insert(found.key, found.first[1:], _END)
+    keys = np.insert(found.key | _HASHED, found.first[1:], _END)
     return keys, np.repeat(np.arange(len(texts)), np.diff(found.first) + 1)
 
 
-def _look_up(vocabulary: Vocabulary, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The count (0 if it isn't among the frequent) and the class of each token."""
+def _codes(vocabulary: Vocabulary, keys: np.ndarray) -> np.ndarray:
     at = np.minimum(np.searchsorted(vocabulary.keys, keys), len(vocabulary.keys) - 1)
-    known = vocabulary.keys[at] == keys
-    return np.where(known, vocabulary.counts[at], 0), np.where(known, vocabulary.classes[at], _RARE).astype(np.uint32)
+    return np.where(vocabulary.keys[at] == keys, vocabulary.ranks[at], keys)
+
+
+def _of_frequent(values: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The value of each frequent word by its rank; 0 for others."""
+    frequent = codes < _HASHED
+    return np.where(frequent, values[np.where(frequent, codes, 0).astype(np.int64)], 0)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in in_slices(batches, most=32 << 20):
+    for part in in_slices(batches):
         keys, counts = np.unique(_tokens(part.column("text"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
@@ -72,45 +82,58 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
     keys, n = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()
     if not len(keys):
-        keys, n = np.array([_END]), np.zeros(1, np.int64)
-    classes = np.minimum(np.arange(len(keys)), _RARE)
-    sizes = np.bincount(classes, n, CLASSES)
-    sizes[_RARE] = total - sizes[:_RARE].sum()
+        keys, n = np.zeros(1, np.uint64), np.zeros(1, np.int64)
     order = np.argsort(keys)
-    return Vocabulary(keys[order], n[order], classes[order].astype(np.uint16), int(total), int(distinct), sizes)
+    return Vocabulary(keys[order], order.astype(np.uint32), n, int(total), int(distinct), int((n > PART_PAIRS // 32).sum()))
 
 
-def _pairs(vocabulary: Vocabulary, keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Each token's class with the one before it; before the first comes an end."""
-    now = _look_up(vocabulary, keys)[1]
+def _pairs(vocabulary: Vocabulary, keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the token before each and of itself; before the first comes an end."""
+    now = _codes(vocabulary, keys)
     before = np.roll(now, 1)
-    before[np.flatnonzero(np.diff(owner, prepend=-1))] = _look_up(vocabulary, np.array([_END]))[1]
-    return before << np.uint32(16) | now
+    before[np.flatnonzero(np.diff(owner, prepend=-1))] = _codes(vocabulary, np.array([_END]))
+    return before, now
 
 
-def _dealt(pairs: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(pairs.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+def _pair_hash(before: np.ndarray, now: np.ndarray) -> np.ndarray:
+    return mix(before + mix(now + _HASHED))
 
 
-def _count_pairs(vocabulary: Vocabulary, parts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches, most=32 << 20):
-            pairs, counts = np.unique(_pairs(vocabulary, *_tokens(part.column("text"))), return_counts=True)
-            to = _dealt(pairs, parts)
-            rows = [(p, pairs[own].tobytes(), counts[own].astype(np.uint32).tobytes()) for p in range(parts) for own in [to == p]]
-            yield pa.RecordBatch.from_pylist([{"part": p, "pairs": a, "counts": b} for p, a, b in rows])
+def _dealt(vocabulary: Vocabulary, parts: int, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The partition of each pair: by its first word, or by both if that is very frequent."""
+    return (mix(np.where(before < np.uint64(vocabulary.spread), pairs, before)) % np.uint64(parts)).astype(np.int64)
 
-    return run
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers with their first bytes first, then all second ones and so on: small numbers compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+def _unpacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    rows = (np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for b in column.to_pylist())
+    return np.concatenate([np.zeros(0, np.uint64), *rows])
+
+
+def _count_pairs(shared: Broadcast, parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
+        for part in in_slices(batches):
+            before, now = _pairs(vocabulary, *_tokens(part.column("text")))
+            pairs, first, counts = np.unique(_pair_hash(before, now), return_index=True, return_counts=True)
+            before, now, counts = before[first], now[first], counts.astype(np.uint64)
+            to = _dealt(vocabulary, parts, before, pairs)
+            rows = [{"part": p, "before": _packed(before[own]), "now": _packed(now[own]), "counts": _packed(counts[own])} for p in range(parts) for own in [to == p]]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return run
 
 
 def _add_pairs(group: pa.Table) -> pa.Table:
-    pairs, number = np.unique(_joined(group.column("pairs"), np.uint32), return_inverse=True)
-    counts = np.bincount(number, _joined(group.column("counts"), np.uint32), len(pairs)).astype(np.uint32)
-    return pa.table({"part": pa.array([group.column("part")[0].as_py()], pa.int64()), "pairs": [pairs.tobytes()], "counts": [counts.tobytes()]})
+    """Add up equal pairs and sort them by hash."""
+    before, now, counts = (_unpacked(group.column(c)) for c in ("before", "now", "counts"))
+    pairs, first, number = np.unique(_pair_hash(before, now), return_index=True, return_inverse=True)
+    counts = np.bincount(number, counts, len(pairs)).astype(np.uint64)
+    return pa.table({"part": pa.array([group.column("part")[0].as_py()], pa.int64()), "before": [_packed(before[first])], "now": [_packed(now[first])], "counts": [_packed(counts)]})
 
 
 def good_turing(times: np.ndarray) -> np.ndarray:
@@ -126,105 +149,135 @@ def good_turing(times: np.ndarray) -> np.ndarray:
     return discounts
 
 
-class Backoff(NamedTuple):
-    discounts: np.ndarray
-    single: np.ndarray  #: probability of each class by itself
-    before: np.ndarray  #: how often each class came before another
-    weight: np.ndarray  #: by which a class multiplies those of classes not seen after it
-    scale: np.ndarray  #: and those of seen ones; 1 unless every class was seen
+def _discounted(discounts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return counts * discounts[np.where(counts <= DISCOUNTED, counts, 0).astype(np.int64)]
 
-    def log_chance(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Decimal logarithm of each pair's second class given the first."""
-        before, now = pairs >> np.uint32(16), pairs & np.uint32(_RARE)
-        seen = counts * self.discounts[np.where(counts <= DISCOUNTED, counts, 0)] * self.scale[before] / np.maximum(self.before[before], 1)
-        return np.log10(np.where(counts > 0, seen, self.weight[before] * self.single[now]))
 
-
-def _backoff(vocabulary: Vocabulary, table: DataFrame) -> Backoff:
+def _discounts(table: DataFrame) -> np.ndarray:
     def times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.bincount(np.minimum(_joined(batch.column("counts"), np.uint32), DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+            found = np.bincount(np.minimum(_unpacked(batch.column("counts")), DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
             yield pa.RecordBatch.from_pydict({"r": np.arange(len(found)), "n": found})
 
     found = dict(table.select("counts").mapInArrow(times, "r long, n long").groupBy("r").agg(F.sum("n")).collect())
-    discounts = good_turing(np.array([found.get(r, 0) for r in range(DISCOUNTED + 3)], float))
-    single = (vocabulary.sizes + 0.5) / (vocabulary.sizes + 0.5).sum()
+    return good_turing(np.array([found.get(r, 0) for r in range(DISCOUNTED + 3)], float))
+
+
+def _contexts(shared: Broadcast, discounts: np.ndarray, table: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each word's ``code`` how often it came (``n``) and two decimal logarithms:
+    ``weight``, by which it multiplies the probability of words not seen after it,
+    and ``gain``, by which a discounted count of one after it exceeds that weight."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, counts = (_joined(batch.column(c), np.uint32) for c in ("pairs", "counts"))
-            before, cut = pairs >> np.uint32(16), discounts[np.where(counts <= DISCOUNTED, counts, 0)]
-            columns = [np.bincount(before, x, CLASSES) for x in (counts, counts * cut, single[pairs & np.uint32(_RARE)])]
-            there = np.flatnonzero(columns[0])
-            yield pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(c[there]) for c in columns)], ["class", "n", "kept", "seen"])
-
-    # At most one row for each class.
-    rows = table.mapInArrow(sums, "class long, n double, kept double, seen double").groupBy("class").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("seen").alias("seen")).toArrow()
-    n, weight, scale = np.zeros(CLASSES), np.ones(CLASSES), np.ones(CLASSES)
-    at, total, kept, seen = (rows.column(c).to_numpy() for c in ("class", "n", "kept", "seen"))
-    n[at] = total
-    rest, unseen = 1 - kept / total, 1 - seen
-    # Without a discount (all counts high) or an unseen class, seen and unseen share as if one more pair had come.
-    rest = np.where(rest <= 0, 1 / (total + 1), rest)
-    rest = np.where(unseen < 1e-9, 0, rest)
-    weight[at] = np.where(unseen < 1e-9, 0, rest / np.maximum(unseen, 1e-9))
-    scale[at] = (1 - rest) * total / kept
-    return Backoff(discounts, single, n, weight, scale)
-
-
-def _sum_texts(vocabulary: Vocabulary):
-    """For each text the tokens, those of frequent words, and the sums of their logarithms over all and over the rare class."""
+        vocabulary = shared.value
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            before, now, times = (_unpacked(row.column(c)) for c in ("before", "now", "counts"))
+            codes, number = np.unique(before, return_inverse=True)
+            single = np.where(now < _HASHED, _of_frequent(vocabulary.counts, now) + 0.5, 0) / vocabulary.base
+            columns = [np.bincount(number, x, len(codes)) for x in (times, _discounted(discounts, times), single)]
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), *map(pa.array, columns)], ["code", "n", "kept", "seen"])
+
+    def before_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            before, now = (_unpacked(row.column(c)) for c in ("before", "now"))
+            own = now >= _HASHED
+            yield pa.RecordBatch.from_arrays([pa.array(x[own].view(np.int64)) for x in (before, now)], ["code", "key"])
+
+    vocabulary = shared.value
+    zero, base = F.lit(0.0), F.lit(vocabulary.base)
+    rows = table.mapInArrow(sums, "code long, n double, kept double, seen double")
+    if vocabulary.distinct > FREQUENT:
+        others = table.select("before", "now").mapInArrow(before_others, "code long, key long").join(counts, "key")
+        rows = rows.union(others.select("code", zero, zero, (F.col("n") + 0.5) / base))
+    rows = rows.groupBy("code").agg(*(F.sum(c).alias(c) for c in ("n", "kept", "seen")))
+    # Without a discount (all counts high) seen and unseen share as if one more pair had come.
+    rest = 1 - F.col("kept") / F.col("n")
+    rows = rows.withColumn("rest", F.when(rest <= 0, 1 / (F.col("n") + 1)).otherwise(rest))
+    # Unknown words are never seen, so their share at least is left.
+    rows = rows.withColumn("weight", F.log10(F.col("rest") / F.greatest(1 - F.col("seen"), 0.5 / base)))
+    return saved(rows.select("code", "n", "weight", (F.log10((1 - F.col("rest")) / F.col("kept")) - F.col("weight")).alias("gain")))
+
+
+def _by_rank(vocabulary: Vocabulary, contexts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Weight and gain of the frequent words."""
+    rows = contexts.where("code >= 0").select("code", "weight", "gain").toArrow()
+    weight, gain = np.zeros(len(vocabulary.counts)), np.zeros(len(vocabulary.counts))
+    at = rows.column("code").to_numpy()
+    weight[at], gain[at] = rows.column("weight").to_numpy(), rows.column("gain").to_numpy()
+    return weight, gain
+
+
+def _sum_texts(shared: Broadcast, by_rank: Broadcast):
+    """For each text the tokens, those of frequent words, sums of these words' logarithms, and the other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, (weight, _) = shared.value, by_rank.value
+        logs = np.log10(vocabulary.counts + 0.5)
         for part in in_slices(batches):
             keys, owner = _tokens(part.column("text"))
-            counts, classes = _look_up(vocabulary, keys)
-            known, rare = counts > 0, classes == _RARE
-            logs = np.where(known, np.log10(counts + 0.5), 0)
+            codes = _codes(vocabulary, keys)
+            known = codes < _HASHED
             add = lambda x: np.bincount(owner, x, part.num_rows)
             pairs, times = np.unique(np.stack([owner[~known].astype(np.uint64), keys[~known]]), axis=1, return_counts=True) if not known.all() else (np.zeros((2, 0), np.uint64), np.zeros(0, np.int64))
             cuts = np.searchsorted(pairs[0], np.arange(part.num_rows + 1)).astype(np.int32)
-            others = pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays([pa.array(pairs[1].view(np.int64)), pa.array(times)], ["key", "times"]))
+            others = pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays([pa.array(pairs[1].view(np.int64)), pa.array(times)], ["code", "times"]))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(add(np.ones(len(owner))).astype(np.int64)), pa.array(add(known).astype(np.int64)), pa.array(add(rare).astype(np.int64)), pa.array(add(logs)), pa.array(add(logs * rare)), others],
-                ["doc_id", "n_tokens", "n_known", "n_rare", "logs", "rare_logs", "others"],
+                [part.column("doc_id"), pa.array(add(np.ones(len(owner))).astype(np.int64)), pa.array(add(known).astype(np.int64)), pa.array(add(_of_frequent(logs, codes))), pa.array(add(_of_frequent(weight, codes))), others],
+                ["doc_id", "n_tokens", "n_known", "logs", "weights", "others"],
             )
 
     return run
 
 
-def _text_pairs(vocabulary: Vocabulary, parts: int):
+def _text_pairs(shared: Broadcast, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches, most=16 << 20):
+        vocabulary = shared.value
+        for part in in_slices(batches):
             keys, owner = _tokens(part.column("text"))
-            own = owner.astype(np.uint64) << np.uint64(32) | _pairs(vocabulary, keys, owner)
-            own, times = np.unique(own, return_counts=True)
-            owner, pairs = own >> np.uint64(32), own.astype(np.uint32)
-            docs, to = part.column("doc_id").to_numpy(), _dealt(pairs, parts)
+            before, now = _pairs(vocabulary, keys, owner)
+            pairs = _pair_hash(before, now)
+            _, first, times = np.unique(pairs ^ mix(owner.astype(np.uint64)), return_index=True, return_counts=True)
+            order = np.argsort(first)
+            first, times = first[order], times[order].astype(np.uint64)
+            before, now, owner = before[first], now[first], owner[first]
+            docs, to = part.column("doc_id").to_numpy(), _dealt(vocabulary, parts, before, pairs[first])
             rows = []
             for p in range(parts):
                 at = to == p
                 there, sizes = np.unique(owner[at], return_counts=True)
-                rows.append({"part": p, "docs": docs[there.astype(np.int64)].tobytes(), "sizes": sizes.astype(np.uint32).tobytes(), "pairs": pairs[at].tobytes(), "times": times[at].astype(np.uint32).tobytes()})
+                rows.append({"part": p, "docs": _packed(docs[there]), "sizes": _packed(sizes), "before": _packed(before[at]), "now": _packed(now[at]), "times": _packed(times[at])})
             yield pa.RecordBatch.from_pylist(rows)
 
     return run
 
 
-def _score_pairs(backoff: Backoff):
+def _score_pairs(shared: Broadcast, discounts: np.ndarray, by_rank: Broadcast):
+    """For each text, by how much its seen pairs exceed what backing off gives them.
+    Where that takes a word that isn't frequent, a row with its ``code`` tells how
+    often it is the ``first`` and the ``second`` of such a pair."""
+
     def run(table: pa.Table, texts: pa.Table) -> pa.Table:
-        known, counts = (_joined(table.column(c), np.uint32) for c in ("pairs", "counts"))
-        docs, sums = [], []
-        for batch in texts.to_batches(max_chunksize=1):
-            pairs, times, sizes = (_joined(batch.column(c), np.uint32) for c in ("pairs", "times", "sizes"))
-            if len(pairs):
-                found = np.zeros(len(pairs), np.uint32)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-                    found = np.where(known[at] == pairs, counts[at], 0)
-                docs.append(_joined(batch.column("docs"), np.int64))
-                sums.append(np.add.reduceat(backoff.log_chance(pairs, found) * times, (np.cumsum(sizes) - sizes).astype(np.int64)))
-        return pa.table({"doc_id": np.concatenate([np.zeros(0, np.int64), *docs]), "pair_logs": np.concatenate([np.zeros(0), *sums])})
+        vocabulary, (_, gain) = shared.value, by_rank.value
+        known = _pair_hash(*(_unpacked(table.column(c)) for c in ("before", "now")))
+        value = np.log10(_discounted(discounts, _unpacked(table.column("counts"))))
+        logs = np.log10((vocabulary.counts + 0.5) / vocabulary.base) if len(known) else None
+        rows = [[np.zeros(0, t)] for t in (np.int64, float, np.int64, np.int64, np.int64)]
+        for batch in texts.to_batches(max_chunksize=1) if len(known) else ():
+            docs, sizes, before, now, times = (_unpacked(batch.column(c)).view(np.int64) for c in ("docs", "sizes", "before", "now", "times"))
+            before, now, pairs = before.view(np.uint64), now.view(np.uint64), _pair_hash(before.view(np.uint64), now.view(np.uint64))
+            at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+            seen = np.flatnonzero(known[at] == pairs)
+            owner, before, now, times = np.repeat(np.arange(len(docs)), sizes)[seen], before[seen], now[seen], times[seen]
+            more = value[at[seen]] + _of_frequent(gain, before) - _of_frequent(logs, now)
+            none = np.zeros(len(docs), np.int64)
+            found = [(docs, np.bincount(owner, more * times, len(docs)), none, none, none)]
+            for codes, first in ((before, 1), (now, 0)):
+                own = codes >= _HASHED
+                n = times[own]
+                found.append((docs[owner[own]], np.zeros(len(n)), codes[own].view(np.int64), n * first, n * (1 - first)))
+            for column, *values in zip(rows, *found):
+                column.extend(values)
+        return pa.table(dict(zip(("doc_id", "logs", "code", "first", "second"), map(np.concatenate, rows))))
 
     return run
 
@@ -238,32 +291,42 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``n_known`` (tokens that training has), ``train_tokens``, ``base_score`` (the
     decimal logarithm of the text's probability by smoothed counts of single
     tokens) and ``score`` (by this model; all unknown words count as one).
-    Without training texts all classes are equally likely. Other columns are ignored.
+    Without training texts all words are unknown and both scores 0. Other columns are ignored.
     """
     docs, training = docs.select("doc_id", "text"), training.select("text")
     counts = saved(training.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     vocabulary = _vocabulary(counts)
+    # Sent once for all steps.
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     parts = 1 + vocabulary.total // PART_PAIRS
-    packed = training.mapInArrow(_count_pairs(vocabulary, parts), "part long, pairs binary, counts binary")
-    table = saved(packed.groupBy("part").applyInArrow(_add_pairs, "part long, pairs binary, counts binary"), "pairs")
-    backoff = _backoff(vocabulary, table)
-
-    schema = "doc_id long, n_tokens long, n_known long, n_rare long, logs double, rare_logs double, others array<struct<key: long, times: long>>"
-    texts = saved(docs.mapInArrow(_sum_texts(vocabulary), schema))
-    others = texts.select("doc_id", F.inline("others")).join(counts, "key").groupBy("doc_id").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("more_logs"),
+    schema = "part long, before binary, now binary, counts binary"
+    packed = training.mapInArrow(_count_pairs(shared, parts), schema)
+    table = saved(packed.groupBy("part").applyInArrow(_add_pairs, schema), "pairs")
+    discounts = _discounts(table)
+    contexts = _contexts(shared, discounts, table, counts)
+    by_rank = docs.sparkSession.sparkContext.broadcast(_by_rank(vocabulary, contexts))
+
+    schema = "doc_id long, n_tokens long, n_known long, logs double, weights double, others array<struct<code: long, times: long>>"
+    texts = saved(docs.mapInArrow(_sum_texts(shared, by_rank), schema))
+    pairs = docs.mapInArrow(_text_pairs(shared, parts), "part long, docs binary, sizes binary, before binary, now binary, times binary")
+    scored = saved(table.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(
+        _score_pairs(shared, discounts, by_rank), "doc_id long, logs double, code long, first long, second long"
+    ))
+    # Codes of words that aren't frequent are negative as signed integers.
+    none, single = F.lit(0).cast("long"), F.log10(F.col("n") + 0.5)
+    others = texts.select("doc_id", F.inline("others")).select("doc_id", "code", "times", none.alias("first"), none.alias("second"))
+    others = others.union(scored.where("code < 0").select("doc_id", "code", none, "first", "second"))
+    others = others.join(contexts.where("code < 0"), "code").groupBy("doc_id").agg(
+        F.sum("times").alias("more_known"), F.sum(F.col("times") * single).alias("more_logs"),
+        F.sum(F.col("times") * F.col("weight") + F.col("first") * F.col("gain") - F.col("second") * (single - F.log10(F.lit(vocabulary.base)))).alias("more_gains"),
     )
-    pairs = docs.mapInArrow(_text_pairs(vocabulary, parts), "part long, docs binary, sizes binary, pairs binary, times binary")
-    scored = table.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(_score_pairs(backoff), "doc_id long, pair_logs double")
-    scored = scored.groupBy("doc_id").agg(F.sum("pair_logs").alias("pair_logs"))
+    scored = scored.where("code = 0").groupBy("doc_id").agg(F.sum("logs").alias("gains"))
 
     zero = lambda c: F.coalesce(c, F.lit(0))
-    unknown = (F.col("n_tokens") - F.col("n_known") - zero("more_known")) * F.log10(F.lit(0.5))
-    all_logs = unknown + zero("more_logs")
-    rare_types = max(0, vocabulary.distinct - _RARE) + 1
-    base, rare = vocabulary.total + 0.5 * (vocabulary.distinct + 1), vocabulary.sizes[_RARE] + 0.5 * rare_types
+    known = F.col("n_known") + zero("more_known")
+    logs = F.col("logs") + zero("more_logs") + (F.col("n_tokens") - known) * F.log10(F.lit(0.5))
+    base = logs - F.col("n_tokens") * F.log10(F.lit(vocabulary.base))
     return texts.drop("others").join(others, "doc_id", "left").join(scored, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"), F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (F.col("logs") + all_logs - F.col("n_tokens") * F.log10(F.lit(base))).alias("base_score"),
-        (F.col("pair_logs") + F.col("rare_logs") + all_logs - F.col("n_rare") * F.log10(F.lit(float(rare)))).alias("score"),
+        "doc_id", "n_tokens", known.alias("n_known"), F.lit(vocabulary.total).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + F.col("weights") + zero("gains") + zero("more_gains")).alias("score"),
     )

@@ -8,7 +8,8 @@ import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from changeflow.llm import jobs
+from changeflow.llm import jobs, language_model
 from changeflow.llm.chat import link_tool_calls
 from changeflow.llm.components import components
 from changeflow.llm.contamination import contamination
@@ -148,21 +149,43 @@ def test_language_model_adds_up(spark, docs, empty):
     assert score_texts(empty, docs).count() == 0
 
 
-def test_backoff_sums_to_one(spark, docs):
-    from changeflow.llm import language_model as lm
-
-    texts = docs.select("text")
-    vocabulary = lm._vocabulary(texts.mapInArrow(lm._count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).cache())
-    packed = texts.mapInArrow(lm._count_pairs(vocabulary, 2), "part long, pairs binary, counts binary")
-    table = packed.groupBy("part").applyInArrow(lm._add_pairs, "part long, pairs binary, counts binary").cache()
-    backoff, rows = lm._backoff(vocabulary, table), table.collect()
-    pairs, counts = (np.concatenate([np.frombuffer(r[c], np.uint32) for r in rows]) for c in ("pairs", "counts"))
-    for before in (0, 1, 50, lm._RARE):
-        every = np.uint32(before << 16) | np.arange(lm.CLASSES, dtype=np.uint32)
-        own = pairs >> 16 == before
-        seen = np.zeros(lm.CLASSES, np.uint32)
-        seen[pairs[own] & 0xFFFF] = counts[own]
-        assert (10 ** backoff.log_chance(every, seen)).sum() == pytest.approx(1)
+@pytest.mark.parametrize("frequent", [1_000_000, 50])
+def test_every_word_has_its_own_contexts(spark, docs, monkeypatch, frequent):
+    """Also words that aren't among the frequent ones, which all tasks know."""
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "PART_PAIRS", 10_000)
+    tokens = lambda text: [None, *_words(text), None]
+    pairs = Counter(p for t in _texts() for p in zip(tokens(t), tokens(t)[1:]))
+    counts, after = Counter(), defaultdict(dict)
+    for (before, now), n in pairs.items():
+        counts[now] += n
+        after[before][now] = n
+    times = Counter(pairs.values())
+    discounts = language_model.good_turing(np.array([times[r] for r in range(8)], float))
+    single = lambda w: (counts[w] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))
+
+    @cache
+    def chances(before):
+        seen = {w: n * (discounts[n] if n <= 5 else 1) / counts[before] for w, n in after[before].items()}
+        rest = 1 - sum(seen.values()) if before in counts else 1
+        if rest <= 0:
+            rest = 1 / (counts[before] + 1)
+            seen = {w: p * (1 - rest) for w, p in seen.items()}
+        return seen, rest / (1 - sum(map(single, seen)))
+
+    def chance(before, now):
+        seen, weight = chances(before)
+        return seen[now] if now in seen else weight * single(now)
+
+    for before in [None, "the", "one", "unknown", *list(counts)[::100]]:
+        assert sum(chance(before, w) for w in [*counts, "unknown"]) == pytest.approx(1)
+    asked = [*_texts(), "unknown", "one unknown the", " ".join(w for w in list(counts)[::-1] if w)]
+    found = score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), docs).collect()
+    assert len(found) == len(asked)
+    for r in found:
+        w = tokens(asked[r.doc_id])
+        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip(w, w[1:])))
+        assert r.n_known == sum(x in counts for x in w[1:])
 
 
 def test_pieces_equal_the_library():
