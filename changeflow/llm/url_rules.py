@@ -36,16 +36,47 @@ def _node(address: Column) -> Column:
     return F.xxhash64(canonical(address))
 
 
+def _without_dots(url: Column) -> Column:
+    """Follow ``.`` and ``..`` in the path."""
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    rest = F.regexp_extract(url, r"(?s)^[^?#]*(.*)$", 1)
+    parts = F.split(path(url), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), step)
+    return F.when(path(url).rlike(r"/\.\.?(/|$)"), F.concat(site, F.array_join(kept, "/"), rest)).otherwise(url)
+
+
+def resolved(base: Column, target: Column) -> Column:
+    """The full address of ``target``, which may be relative to the page at ``base``.
+    Null if it is empty or no page's, such as a mail address."""
+    site = F.regexp_extract(base, r"(?s)^([^/?#]*://[^/?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(base), r"(?s)^/(.*/)?", 1))
+    full = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(site, "^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path(base), target))
+        .when(target.startswith("#"), F.concat(F.regexp_replace(base, r"(?s)#.*$", ""), target))
+        .otherwise(F.concat(site, folder, target))
+    )
+    return _without_dots(full)
+
+
 def links(pages: DataFrame) -> DataFrame:
     """Pairs of addresses that pages (``url``, ``html``) declare to be the same:
-    canonical links and redirects in the page's head."""
+    canonical links and redirects in the page's head. Relative ones start from the
+    page's base address if it names one, else from its own."""
     tags = {
         r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""": r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""",
         r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""": r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""",
     }
     targets = [F.regexp_extract(F.regexp_extract("html", tag, 0), value, 1) for tag, value in tags.items()]
-    found = pages.select("url", F.explode(F.array(*targets)).alias("target"))
-    return found.where(F.col("target").contains("://"))
+    base = F.regexp_extract("html", r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    found = pages.select("url", base.alias("base"), F.explode(F.array(*targets)).alias("target")).where("target != ''")
+    found = found.withColumn("base", F.coalesce(resolved(F.col("url"), F.col("base")), "url"))
+    return found.select("url", resolved(F.col("base"), F.col("target")).alias("target")).where("target is not null")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:

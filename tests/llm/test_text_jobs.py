@@ -244,6 +244,16 @@ def test_url_rules(spark):
     assert found[4][:3] == ("", "", None)
 
 
+def test_relative_links_connect_pages(spark):
+    link = '<head>{}<link rel="canonical" href="{}"></head>'
+    to = ["/no/page", "../no/page?ref=a", "//x.com/no/page", "./../../../no/./page", "https://x.com/a/../no/page"]
+    pages = [(0, "http://x.com/no/page", "")] + [(i, f"http://x.com/a/{i}", link.format("", t)) for i, t in enumerate(to, 1)]
+    pages += [(10, "http://y.com/b", link.format('<base href="//x.com/no/">', "page")), (11, "http://x.com/a/c", '<meta http-equiv="refresh" content="0; url=/no/page">')]
+    pages += [(20, "http://x.com/other", link.format("", "mailto:no/page")), (21, "http://x.com/more", link.format("", "#no/page")), (22, "http://z.com/a", link.format("", "/no/page"))]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "x.com", "/no/")])
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {*range(len(to) + 1), 10, 11}
+
+
 def test_tool_calls(spark):
     # Made-up turns: call 'a' uses the result of 'b', which is made later.
     schema = "conv_id long, turn long, role string, text string, call struct<id: string, name: string, arguments: string, uses: array<string>>, call_id string"
