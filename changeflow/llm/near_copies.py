@@ -134,7 +134,7 @@ def _blocks(size: Column, most: int) -> Column:
     return F.ceil(size / F.lit(most)).cast("int")
 
 
-def _in_blocks(members: DataFrame, others: DataFrame, key: str, most: int) -> tuple[DataFrame, DataFrame]:
+def in_blocks(members: DataFrame, others: DataFrame, key: str, most: int) -> tuple[DataFrame, DataFrame]:
     """Number both sides' rows with blocks ``i`` (members) and ``j`` (others) of
     about ``most`` rows, and repeat each row for every block of the other side."""
     sizes = members.groupBy(key).agg(_blocks(F.count("*"), most).alias("ni")).join(
@@ -251,7 +251,7 @@ def near_copies(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
         F.max(F.when(F.col("node") == F.col("leader"), F.col("component"))).alias("main"),
     ).where("low != high").select("band", "main")
     crowded = crowded.join(mixed, "band").join(packed, "node").select("band", "main", "node", "component", "packed").checkpoint()
-    left, right = _in_blocks(crowded.drop("main"), crowded.where("component != main").drop("main"), "band", SKETCH_BLOCK)
+    left, right = in_blocks(crowded.drop("main"), crowded.where("component != main").drop("main"), "band", SKETCH_BLOCK)
     alike = left.groupBy("band", "i", "j").cogroup(right.groupBy("band", "i", "j")).applyInArrow(_alike(least), "a long, b long")
     families = components(alike).withColumnRenamed("component", "family")
     families = _labelled(families, groups).join(packed, "node").checkpoint()
@@ -259,7 +259,7 @@ def near_copies(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
     others = families.join(main, "family").where("component != main").drop("main")
     left, right = (
         docs.toDF("node", "text").join(few(side.checkpoint()), "node").groupBy("family", "i", "j")
-        for side in _in_blocks(families, others, "family", TEXT_BLOCK)
+        for side in in_blocks(families, others, "family", TEXT_BLOCK)
     )
     more = left.cogroup(right).applyInArrow(_links(n, threshold, least), "a long, b long")
     groups = components(links.union(more))

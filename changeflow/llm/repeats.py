@@ -9,8 +9,9 @@ The band key of a paragraph is that shingle with the minimum of another hash
 function over all its shingles. Copies always collide; a passage that was edited,
 but is still 80 % alike, has a try with each of its paragraphs. In each band,
 different paragraphs are compared with one of them by their exact Jaccard
-similarity. What is linked makes a cluster: its first document keeps the passage
-and all others lose it.
+similarity, and those unlike it with all others, in blocks that fit a task. What
+is linked makes a cluster: its first document keeps the passage and all others
+lose it.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.components import components
-from changeflow.llm.near_copies import few
+from changeflow.llm.near_copies import few, in_blocks
 from changeflow.llm.tables import saved
 from changeflow.llm.words import in_slices, mix, sequence_hash, window_hash, words
 
 SHINGLE, PARAGRAPH, STRIDE = 5, 32, 18
+#: Paragraphs that a block of comparisons holds on either side.
+BLOCK = 1024
 _SPAN = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
 
@@ -63,6 +66,46 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["content", "shingles"])
 
 
+def _alike(threshold: int):
+    """Connect members and others that are alike but in different clusters: at most one pair for each of them."""
+
+    def run(members: pa.Table, others: pa.Table) -> pa.Table:
+        ids = np.concatenate([t.column("node").to_numpy() for t in (members, others)])
+        cluster, label = members.column("component").to_numpy(), np.arange(len(ids))
+        sets = members.column("shingles").combine_chunks()
+        sizes, items = np.diff(sets.offsets.to_numpy()), sets.flatten().to_numpy()
+        owner, order = np.repeat(np.arange(len(sizes)), sizes), np.argsort(items)
+        items, owner = items[order], owner[order]
+        rows = others.column("shingles").combine_chunks()
+        cuts, wanted = np.cumsum([0, *np.diff(rows.offsets.to_numpy())]), rows.flatten().to_numpy()
+        low, high = np.searchsorted(items, wanted), np.searchsorted(items, wanted, "right")
+        for k, own in enumerate(others.column("component").to_pylist()):
+            at = range(cuts[k], cuts[k + 1])
+            both = np.bincount(np.concatenate([owner[low[i] : high[i]] for i in at]), minlength=len(sizes))
+            near = np.flatnonzero((100 * both >= threshold * (sizes + len(at) - both)) & (cluster != own))
+            if len(near):
+                joined = np.unique(label[[*near, len(sizes) + k]])
+                label[np.isin(label, joined)] = joined[0]
+        moved = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
+
+    return run
+
+
+def _left_over(pairs: DataFrame, shingles: DataFrame, links: DataFrame, threshold: int) -> DataFrame:
+    """Links between paragraphs of a band of which one at least is not in its lead's cluster."""
+    # Where a lead has met a single other paragraph, no pair is left.
+    crowded = pairs.groupBy("lead").count().where("count > 1").select("lead")
+    members = pairs.join(crowded, "lead").select("lead", F.col("content").alias("node")).union(crowded.select("lead", "lead"))
+    members = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = saved(members)
+    main = members.where("node = lead").select("lead", F.col("component").alias("main"))
+    mixed = members.join(main, "lead").where("component != main").select("lead").distinct()
+    members = saved(members.join(mixed, "lead").join(main, "lead").join(shingles.withColumnRenamed("content", "node"), "node"))
+    left, right = in_blocks(members.drop("main"), members.where("component != main").drop("main"), "lead", BLOCK)
+    return left.groupBy("lead", "i", "j").cogroup(right.groupBy("lead", "i", "j")).applyInArrow(_alike(threshold), "a long, b long")
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, total = [], []
@@ -104,11 +147,12 @@ def repeated_passages(docs: DataFrame, threshold: int = 80) -> DataFrame:
     wanted = saved(places.join(needed, "content").groupBy("doc_id").agg(F.collect_list(F.struct("content", "start")).alias("wanted")))
     shingles = saved(docs.join(few(wanted), "doc_id").select("text", "wanted").mapInArrow(_cut_out, "content long, shingles array<long>"))
     both = F.size(F.array_intersect("shingles", "others"))
-    links = (
+    links = saved(
         pairs.join(shingles, "content").join(shingles.toDF("lead", "others"), "lead")
         .where(100 * both >= threshold * (F.size("shingles") + F.size("others") - both))
         .select(F.col("content").alias("a"), F.col("lead").alias("b"))
     )
+    links = links.union(_left_over(pairs, shingles, links, threshold))
     clusters = saved(components(links).withColumnRenamed("node", "content"))
 
     found = found.join(clusters, "content", "left").select("doc_id", "start", F.coalesce("component", "content").alias("cluster"))

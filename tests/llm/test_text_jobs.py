@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from changeflow.llm import jobs, language_model
+from changeflow.llm import jobs, language_model, repeats
 from changeflow.llm.chat import link_tool_calls
 from changeflow.llm.components import components
 from changeflow.llm.contamination import contamination
@@ -110,6 +110,16 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_paragraphs_unlike_the_lead_meet(spark):
+    # Made-up shingles: 1 leads the band and is like 2 only; 3 and 4 are alike, 5 is like 2, 6 like none.
+    sets = {1: range(0, 28), 2: range(3, 31), 3: range(100, 128), 4: range(102, 130), 5: range(6, 34), 6: range(200, 228)}
+    shingles = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "content long, shingles array<long>")
+    pairs = spark.createDataFrame([(k, 1) for k in sets if k != 1], "content long, lead long")
+    links = spark.createDataFrame([(2, 1)], "a long, b long")
+    found = components(links.union(repeats._left_over(pairs, shingles, links, 80))).collect()
+    assert {r.node: r.component for r in found} == {1: 1, 2: 1, 5: 1, 3: 3, 4: 3}
+
+
 def test_contamination(spark, docs, empty):
     texts = _texts()
     items = [(1, " ".join(_words(texts[3])[5:40])), (2, "one"), (2, "one"), (None, "two"), (3, None), (4, "..."), (10, "ONE, two!")]
