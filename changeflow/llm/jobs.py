@@ -11,8 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.alignment import align
 from changeflow.llm.contamination import contamination
 from changeflow.llm.language_model import score_texts
+from changeflow.llm.filter_audit import audit_filters
+from changeflow.llm.languages import languages, learn
 from changeflow.llm.near_copies import near_copies
 from changeflow.llm.pieces import decode, encode
 from changeflow.llm.quality import quality
@@ -89,3 +92,27 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """The documents that repeat passages of earlier ones, and where."""
     return repeated_passages(_read(spark, tables, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align(_read(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main language of each document and its share, learned from three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _read(spark, tables, "documents")
+    found = languages(docs.select("doc_id", "text"), learn(docs.where(~held_out)))
+    main = F.get("languages", F.lit(0))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.coalesce(main.lang, F.lit("und")).alias("lang_pred"),
+        F.coalesce(main.share, F.lit(0.0)).alias("score"), "languages",
+    )
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each filter removes in each order, by language."""
+    docs = _read(spark, tables, "documents").select("doc_id", "text", F.col("lang").alias("part"))
+    return audit_filters(docs, _read(spark, tables, "labels"))

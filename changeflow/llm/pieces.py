@@ -11,16 +11,17 @@ the path with the highest sum of scores does not.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from changeflow.llm.words import in_slices, mix
+from changeflow.llm.word_ids import Learned, WordIds
+from changeflow.llm.words import buffer, in_slices, mix
 
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -35,13 +36,13 @@ def model(path: str) -> Pieces:
 class Pieces:
     """The table of pieces and the words encoded so far."""
 
-    MOST = 300_000  #: words remembered, about 60 MB; the frequent ones come early
     BLOCK = 1 << 16  #: characters whose lattice is held at once
+    SHORT = 100  #: longer words go to the library, whose time doesn't grow with the square of the length
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
-        found = SentencePieceProcessor(model_file=path)
+        self.library = found = SentencePieceProcessor(model_file=path)
         texts = [found.id_to_piece(i) for i in range(found.get_piece_size())]
         self.raw = [b"" if found.is_control(i) else t.encode() for i, t in enumerate(texts)]
         self.bytes = {}
@@ -61,10 +62,9 @@ class Pieces:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[keys >> np.uint64(44)] = True
         # Only characters inside longer pieces can be joined with others.
-        joined = {c for i in plain if len(texts[i]) > 1 for c in texts[i]} - {SPACE}
-        inner = "".join(map(re.escape, sorted(joined)))
-        self.word = re.compile(f"{SPACE}*[{inner}]+|{SPACE}+|[^{SPACE}]", re.S)
-        self.known: dict[str, bytes] = {}  # ids as integers of four bytes
+        joined = {c for i in plain if len(texts[i]) > 1 for c in texts[i]}
+        alone = bytes(c for c in range(0x80) if chr(c) not in joined and c != 0x20)
+        self.words = WordIds(self._learn, b" ", alone)
 
     def _hashes(self, codes: np.ndarray) -> list[np.ndarray]:
         """By length from 1 up, the hashes of the substrings from every character on."""
@@ -105,43 +105,51 @@ class Pieces:
             sizes[active, best] = both[row, best]
         return sizes
 
-    def _learn(self, new: list[str]) -> None:
-        by_length: dict[int, list[str]] = {}
-        for word in new:
-            by_length.setdefault(len(word), []).append(word)
-        for length, group in by_length.items():
-            step = max(1, self.BLOCK // length)
-            for at in range(0, len(group), step):
-                part = group[at : at + step]
-                codes = np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
-                edges = self.lattice(codes.astype(np.uint64))
-                sizes = self.fold(edges)
-                row, start = np.nonzero(sizes)
-                ids = edges[row, start, sizes[row, start]]
-                cuts = np.searchsorted(row, np.arange(len(part) + 1)).tolist()
-                flat = ids.tobytes()
-                whole = np.logical_and.reduceat(ids >= 0, cuts[:-1])
-                for i, word in enumerate(part):
-                    found = flat[4 * cuts[i] : 4 * cuts[i + 1]]
-                    if not whole[i]:  # characters without a piece are spelt in bytes
-                        own = slice(cuts[i], cuts[i + 1])
-                        spelt = [[x] if x >= 0 else [self.bytes[b] for b in word[s].encode()] for x, s in zip(ids[own].tolist(), start[own].tolist())]
-                        found = np.array([x for piece in spelt for x in piece], np.int32).tobytes()
-                    self.known[word] = found
-
-    def packed(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as integers of four bytes."""
-        cut = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        new = list({word for found in cut for word in found} - self.known.keys())
-        self._learn(new)
-        out = [b"".join(map(self.known.__getitem__, found)) for found in cut]
-        if len(self.known) > self.MOST:
-            for word in new:
-                del self.known[word]
-        return out
+    def _learn(self, new: list[bytes]) -> Learned:
+        texts = [word.decode().replace(" ", SPACE) for word in new]
+        lengths = np.array([len(text) for text in texts])
+        order, sizes, out = [], [], []
+        for length in np.unique(lengths[lengths <= self.SHORT]):
+            group = np.flatnonzero(lengths == length)
+            step = max(1, self.BLOCK // int(length))
+            for part in np.split(group, range(step, len(group), step)):
+                found, counts = self._path([texts[i] for i in part], int(length))
+                order.append(part)
+                sizes.append(counts)
+                out.append(found)
+        for i in np.flatnonzero(lengths > self.SHORT):
+            # The library puts a space before a text; the line feed keeps it apart.
+            found = self.library.encode("\n" + texts[i])[2:]
+            order.append([i])
+            sizes.append([len(found)])
+            out.append(np.array(found, np.int32))
+        return np.concatenate(order), np.concatenate(sizes), np.concatenate(out)
+
+    def _path(self, words: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of equal length, in a row, and how many each has."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length)
+        edges = self.lattice(codes.astype(np.uint64))
+        sizes = self.fold(edges)
+        row, start = np.nonzero(sizes)
+        ids = edges[row, start, sizes[row, start]]
+        unknown = np.flatnonzero(ids < 0)
+        if len(unknown):  # characters without a piece are spelt in bytes
+            spelt = [[self.bytes[b] for b in chr(codes[row[i], start[i]]).encode()] for i in unknown]
+            more = np.array([len(x) - 1 for x in spelt])
+            ids[unknown] = [x[0] for x in spelt]
+            ids = np.insert(ids, np.repeat(unknown + 1, more), [b for x in spelt for b in x[1:]])
+            row = np.insert(row, np.repeat(unknown + 1, more), np.repeat(row[unknown], more))
+        return ids, np.bincount(row, minlength=len(words))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each begin and end."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
+        spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(" ", texts, ""))
+        return self.words(*buffer(spaced))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed(texts)]
+        ids, first = self(pa.array(texts, pa.string()))
+        return [ids[a:b].tolist() for a, b in zip(first, first[1:])]
 
     def decode(self, ids: list[int]) -> str:
         raw = self.raw
@@ -157,10 +165,8 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(path)
         for part in in_slices(batches, most=2 << 20):
-            found = pieces.packed([text or "" for text in part.column("text").to_pylist()])
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
-            ids = pa.array(np.frombuffer(b"".join(found), np.int32))
-            yield part.append_column("ids", pa.ListArray.from_arrays(pa.array(ends), ids))
+            ids, first = pieces(part.column("text"))
+            yield part.append_column("ids", pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())))
 
     docs = docs.drop("ids")
     schema = StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))])

@@ -20,12 +20,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.tables import saved
-from changeflow.llm.words import in_slices, mix
+from changeflow.llm.word_ids import Learned, WordIds
+from changeflow.llm.words import WHITE, buffer, in_slices, mix
 from changeflow.session import new_folder
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -39,55 +41,59 @@ class Encoder:
     before white space with the white space. So a word with the white space
     before it has the same ids in any text. Texts with white space beyond ASCII,
     and all texts of other tokenizers, are encoded whole.
+
+    ``plain`` takes the names of special tokens inside texts for ordinary text.
     """
 
-    MOST = 1_000_000  #: words remembered, about 200 MB; the frequent ones come early
-    _WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-    _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+    _OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         from tokenizers import Tokenizer
 
-        self.machine, self.known = Tokenizer.from_file(path), {}
-        self.machine.encode_special_tokens = True  # a text can't smuggle in control tokens
+        self.machine = Tokenizer.from_file(path)
+        self.machine.encode_special_tokens = plain
         plan = json.loads(self.machine.to_str())
         first = plan["pre_tokenizer"] or {}
-        self.by_word = not plan["normalizer"] and first.get("type") == "ByteLevel" and not first["add_prefix_space"] and first.get("use_regex", True)
+        self.by_word = (
+            not plan["normalizer"] and first.get("type") == "ByteLevel" and not first["add_prefix_space"] and first.get("use_regex", True)
+            and not any(re.search(r"\s", token["content"]) or token["lstrip"] or token["rstrip"] for token in plan["added_tokens"])
+        )
         # Byte-level tokens are written with one character for each byte.
         self.sizes = np.array([len(self.machine.id_to_token(i) or "") for i in range(self.machine.get_vocab_size())])
+        self.odd = re.compile(self._OTHER_SPACE)
+        self.words = WordIds(self._learn, WHITE)
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.machine.encode_batch_fast(texts, add_special_tokens=False)]
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, straight from the tokenizer."""
+        return [np.array(found.ids, np.uint32) for found in self.machine.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[bytes]) -> Learned:
         """Encode words, a thousand in a row where white space keeps them apart."""
-        apart = [word for word in new if word[0] in " \t\n\v\f\r" and word[-1] not in " \t\n\v\f\r"]
-        rest = list(set(new).difference(apart))
-        self.known.update(zip(rest, self.whole(rest)))
-        rows = [apart[i : i + 1000] for i in range(0, len(apart), 1000)]
-        for row, ids in zip(rows, self.whole(["".join(row) for row in rows])):
-            ends = np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
-            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(word.encode()) for word in row])) + 1)
-            self.known.update(zip(row, (ids[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian integers of four bytes."""
-        if not self.by_word:
-            return self.whole(texts)
-        cut = [None if self._OTHER_SPACE.search(text) else self._WORD.findall(text) for text in texts]
-        new = list({word for found in cut if found for word in found} - self.known.keys())
-        self._learn(new)
-        out = [self.whole([text])[0] if found is None else b"".join(map(self.known.__getitem__, found)) for text, found in zip(texts, cut)]
-        if len(self.known) > self.MOST:
-            for word in new:
-                del self.known[word]
-        return out
+        texts = [word.decode() for word in new]
+        apart = np.array([text[0] in " \t\n\v\f\r" and text[-1] not in " \t\n\v\f\r" and not self.odd.search(text) for text in texts])
+        rows, rest = np.flatnonzero(apart), np.flatnonzero(~apart)
+        found = self.whole(["".join([texts[i] for i in rows[at : at + 1000]]) for at in range(0, len(rows), 1000)])
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends = np.cumsum([len(new[i]) for i in rows], dtype=np.int64)
+        cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+        alone = self.whole([texts[i] for i in rest])
+        sizes = np.concatenate([np.diff(cuts, prepend=0), [len(found) for found in alone]]).astype(np.int64)
+        return np.concatenate([rows, rest]), sizes, np.concatenate([ids, *alone])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each begin and end."""
+        data, ends = buffer(texts)
+        if self.by_word:
+            odd = pc.fill_null(pc.match_substring_regex(texts, self._OTHER_SPACE), False)
+            return self.words(data, ends, odd.to_numpy(zero_copy_only=False))
+        found = self.whole([text or "" for text in texts.to_pylist()])
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([0, *map(len, found)])
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """One for each Python worker, which keeps what it learned in earlier tasks."""
-    return Encoder(path)
+    return Encoder(path, plain)
 
 
 def _slot(keys: np.ndarray, seed: np.ndarray | int, n: int) -> np.ndarray:
@@ -159,10 +165,9 @@ def _write(folder: str, path: str, end: int):
         kind = np.dtype("<u2" if encode.machine.get_vocab_size() <= 1 << 16 else "<u4")
         with files.open_output_stream(f"{target}.ids") as out:
             for part in in_slices(batches, most=1 << 20):
-                for found in encode([text or "" for text in part.column("text").to_pylist()]):
-                    ids = np.append(np.frombuffer(found, "<u4"), end).astype(kind)
-                    out.write(ids.tobytes())
-                    sizes.append(len(ids))
+                found, first = encode(part.column("text"))
+                out.write(np.insert(found.astype(kind), first[1:], end).tobytes())
+                sizes += (np.diff(first) + 1).tolist()
                 keys += part.column("doc_id").to_pylist()
         if keys:
             keys, sizes = np.array(keys, np.int64), np.array(sizes, np.int64)
@@ -213,4 +218,5 @@ def read_digests(shards: DataFrame) -> DataFrame:
                         ["doc_id", "start", "n_tokens", "ids_crc32"],
                     )
 
-    return shards.repartition(F.col("shard")).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # With a number given, Spark doesn't merge the few bytes that the list takes into one task.
+    return shards.repartition(max(1, shards.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -94,6 +94,26 @@ def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def span_keys(
+    data: np.ndarray, start: np.ndarray, stop: np.ndarray, codes: np.ndarray, block: int = 1 << 17
+) -> np.ndarray:
+    """Hashes of the bytes in spans that are in order and don't overlap. ``codes``
+    holds a number for each byte value."""
+    key = np.empty(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        low = start[at]
+        upto = max(at + 1, int(np.searchsorted(stop, low + block, "right")))
+        n = int(stop[upto - 1] - low)
+        power, inverse = _powers(1 << max(17, n.bit_length()))
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(codes[data[low : low + n]] * power[:n], out=sums[1:])
+        a, b = start[at:upto] - low, stop[at:upto] - low
+        key[at:upto] = mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64))
+        at = upto
+    return key
+
+
 def words(
     texts: pa.Array, separators: bytes = WHITE, fold: bool = True, block: int = 1 << 17
 ) -> Words:
@@ -111,18 +131,7 @@ def words(
     finishes = is_word
     finishes[:-1] &= ~is_word[1:] | begins[1:]
     stop = np.flatnonzero(finishes) + 1
-    key = np.empty(len(start), np.uint64)
-    at = 0
-    while at < len(start):
-        low = start[at]
-        upto = max(at + 1, int(np.searchsorted(stop, low + block, "right")))
-        n = int(stop[upto - 1] - low)
-        power, inverse = _powers(1 << max(17, n.bit_length()))
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes[data[low : low + n]] * power[:n], out=sums[1:])
-        a, b = start[at:upto] - low, stop[at:upto] - low
-        key[at:upto] = mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64))
-        at = upto
+    key = span_keys(data, start, stop, codes, block)
     return Words(key, start, stop, np.searchsorted(start, ends))
 
 

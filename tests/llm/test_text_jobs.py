@@ -13,8 +13,10 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from changeflow.llm import jobs, language_model, repeats
@@ -212,17 +214,28 @@ def test_pieces_equal_the_library():
 
 def test_token_files(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encode, start = Encoder(path), 0
+    library, start = Tokenizer.from_file(path), 0
     found = {r.doc_id: r for r in read_digests(write_tokens(docs, path, end=2)).collect()}
     for i, text in enumerate(_texts()):
-        ids = encode.whole([text or ""])[0] + (2).to_bytes(4, "little")
-        assert tuple(found[i]) == (i, start, len(ids) // 4, zlib.crc32(ids))
-        start += len(ids) // 4
-    odd = ["a\xa0 b", " \n x", "a  ", "<|endoftext|>'s", "\x1cb", "a\t\tb"]
-    assert encode(odd) == encode.whole(odd)
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        assert tuple(found[i]) == (i, start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
     assert read_digests(write_tokens(empty, path, end=2)).count() == 0
 
 
+@pytest.mark.parametrize("plain", [False, True])
+def test_encoder_equals_the_library(plain):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, rng = Tokenizer.from_file(path), random.Random(3)
+    library.encode_special_tokens = plain
+    parts = [" ", "  ", "\n", "\t", "a", "é", "12", "ing", "the", "中", "\r", "\0", "😀", "\xa0", "\x1c", "<|endoftext|>", "'s"]
+    texts = [t or "" for t in _texts()] + ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
+    encode, want = Encoder(path, plain), [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):  # the second time words are remembered
+        ids, first = encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == want
+
+
 @pytest.mark.parametrize("n", [1, 2, 10, 3000])
 def test_perfect_hash_fills_every_slot(n):
     keys = np.arange(n, dtype=np.uint64) * np.uint64(50)
