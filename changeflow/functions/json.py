@@ -36,13 +36,13 @@ def starts_object(text: Column) -> Column:
 def single_value(text: Column) -> Column:
     """The text holds exactly one well-formed JSON value and nothing after it.
 
-    Put in front of a 0 in brackets, one value makes an array of two. Trailing
-    text or a second value makes it invalid or longer, and a text that closes
-    the array itself leaves out the 0. ``json_array_length`` is a token scan that
-    builds nothing.
+    In brackets one value makes an array of one, and with a 0 behind it an array of
+    two. Trailing text or a second value makes either array invalid or longer. A
+    text that closes the array itself hides what follows, but then it can't give
+    both lengths. ``json_array_length`` is a token scan that builds nothing.
     """
-    length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(length == 2, F.lit(False))
+    one, two = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+    return F.coalesce((two == 2) & (one == 1), F.lit(False))
 
 
 def strict_syntax(text: Column, parse_failed: Column | None = None) -> Column:

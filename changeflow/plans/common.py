@@ -8,6 +8,9 @@ from changeflow.session import new_folder
 from changeflow.sources.feed import read_feed, read_feed_stream, read_table, table_path
 
 CUSTOMER_TOPIC = "shopdb.public.customers"
+ADDRESSES_TOPIC = "shopdb.public.addresses"
+PAYMENTS_TOPIC = "shopdb.billing.payments"
+DAY_MS = 86_400_000
 DEFAULT_PREFIX = "shopdb"
 DEFAULT_INCLUDE = "public.customers"
 #: Default moment for point-in-time state: 2026-11-05 00:00 UTC.

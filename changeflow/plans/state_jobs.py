@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators import state
+from changeflow.operators import deltas, related, state, state_table
 from changeflow.operators.bronze import of_topic, to_bronze
 from changeflow.operators.changes import changes as distinct_changes
+from changeflow.operators.changes import feed_changes
 from changeflow.plans.common import (
+    ADDRESSES_TOPIC,
     CUSTOMER_TOPIC,
+    DAY_MS,
     DEFAULT_AS_OF_MS,
+    PAYMENTS_TOPIC,
     drain,
     feed,
     feed_stream,
@@ -30,15 +34,11 @@ def customer_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_customer_state(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the bronze history into a keyed state table, then merge the
-    feed's changes as a later run, which costs only the new changes."""
-    from changeflow.operators import state_table
-    from changeflow.operators.changes import changes as distinct_changes_of
-
+    """Upsert all customer changes into a keyed state table, which a later run can
+    merge new changes into. Changes that share an lsn count once, also between the
+    history and the feed."""
     out, _ = run_folders(spark, "customer-state")
-    state_table.merge_into(spark, out, distinct_changes_of(_history(spark, base), by=()))
-    live = to_bronze(of_topic(feed(spark, base), CUSTOMER_TOPIC), "auto")
-    state_table.merge_into(spark, out, distinct_changes_of(live, by=()))
+    state_table.merge_into(spark, out, customer_changes(spark, base))
     return state_table.read_live(spark, out)
 
 
@@ -99,6 +99,32 @@ def stream_current_state(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_current_state(spark, out)
 
 
+def payments_with_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Each payment change beside its customer as of that moment."""
+    payments = of_topic(feed(spark, base), PAYMENTS_TOPIC)
+    return related.payments_with_customer(payments, customer_changes(spark, base))
+
+
+def orphaned_child_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses and payments that joins with the customer table lose."""
+    children = feed(spark, base).where(F.col("topic").isin(ADDRESSES_TOPIC, PAYMENTS_TOPIC))
+    return related.orphans(state.current_state(feed_changes(children), ("topic", "id")), customer_changes(spark, base))
+
+
+def warehouse_delta(
+    spark: SparkSession, base: str, last_ms: int = DEFAULT_AS_OF_MS, next_ms: int = DEFAULT_AS_OF_MS + DAY_MS
+) -> DataFrame:
+    """What a warehouse loaded at ``last_ms`` has to change to be as of ``next_ms``."""
+    return deltas.net_change(customer_changes(spark, base), last_ms, next_ms)
+
+
+def customer_base_daily(
+    spark: SparkSession, base: str, first: str = "2026-09-07", last: str = "2026-11-08"
+) -> DataFrame:
+    """Customers and their balance per status at the end of each day."""
+    return deltas.base_daily(customer_changes(spark, base), first, last)
+
+
 # SQL statements (DuckDB) of the results that plain SQL can state.
 
 _EMPTY_BRONZE_ROW = (

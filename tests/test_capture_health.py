@@ -9,7 +9,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from changeflow.operators import capture
+from changeflow.operators import capture, health
 from changeflow.plans import capture_jobs, health_jobs
 from tests import brute
 
@@ -245,3 +245,14 @@ def test_diff_pairs_versions_across_a_gap(spark, small):
     found = {(r.id, r.op) for r in gap.where("to_version = 4").collect()}
     assert {i for i, op in found if op == "c"} == rows(4) - rows(2)
     assert {i for i, op in found if op == "d"} == rows(2) - rows(4)
+
+
+def test_poll_body_with_text_behind_it_is_malformed(spark):
+    healthy = '{"connector":{"state":"RUNNING"},"tasks":[{"id":0,"state":"RUNNING"}]}'
+    # Made-up bodies: whole, and with text that closes an array around them.
+    bodies = [healthy, healthy + ",0] junk", healthy + "] junk", healthy + " {}"]
+    polls = spark.createDataFrame(
+        [(i, "c", None, 200, 200, body) for i, body in enumerate(bodies)],
+        "poll_id long, connector string, polled_at timestamp, service_http int, status_http int, body string",
+    )
+    assert [r.verdict for r in health.verdicts(polls).orderBy("poll_id").collect()] == ["pass"] + ["malformed"] * 3

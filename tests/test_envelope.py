@@ -55,6 +55,8 @@ WRAPPED_CASES = [
     (b'{"payload":{"after":{"id":1}}}] junk', "bad_message", None),
     (b'{"payload":{"after":{"id":1}}}]', "bad_message", None),
     (b'{"payload":{"after": "{\\"id\\":1}"}}', "bad_image", None),
+    (b'{"payload":{"after":{"id":1}}},0] junk', "bad_message", None),
+    (b'{"payload":{"after":{"id":1}}},0', "bad_message", None),
 ]
 
 
