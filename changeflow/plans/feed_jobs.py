@@ -17,7 +17,7 @@ from changeflow.operators import bronze, changes, feed_audit, messages
 from changeflow.operators.bronze import of_topic
 from changeflow.plans.common import CUSTOMER_TOPIC, drain, feed, feed_stream, run_folders
 from changeflow.schemas import BRONZE, BRONZE_COLUMNS
-from changeflow.streaming import jobs
+from changeflow.streaming import jobs, lake
 
 BY_TOPIC = StructType([*BRONZE, StructField("topic", StringType())])
 
@@ -93,6 +93,14 @@ def multi_table_bronze(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(BY_TOPIC).parquet(out).select("topic", *BRONZE_COLUMNS)
 
 
+def feed_to_lake(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest every topic into histories, quarantine and current state; return what they hold."""
+    out, ckpt = run_folders(spark, "lake")
+    drain(lake.ingest_records(feed_stream(spark, base), out, ckpt, True))
+    drain(lake.follow_state(spark, out, ckpt, True))
+    return lake.contents(spark, out, feed(spark, base))
+
+
 def raw_archive(spark: SparkSession, base: str, topic: str = CUSTOMER_TOPIC) -> DataFrame:
     """Archive raw values as text lines; return the lines written."""
     out, ckpt = run_folders(spark, "archive")

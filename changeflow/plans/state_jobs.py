@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators import deltas, related, state, state_table
+from changeflow.operators import deltas, history, related, state, state_table
 from changeflow.operators.bronze import of_topic, to_bronze
 from changeflow.operators.changes import changes as distinct_changes
 from changeflow.operators.changes import feed_changes
+from changeflow.session import new_folder
 from changeflow.plans.common import (
     ADDRESSES_TOPIC,
     CUSTOMER_TOPIC,
@@ -99,6 +100,15 @@ def stream_current_state(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_current_state(spark, out)
 
 
+def erase_deleted_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Store the customer history as a table and erase the data of deleted customers from it."""
+    folder = new_folder(spark, "history")
+    name = f"customer_history_{folder[-32:]}"
+    history.create(spark, name, f"{folder}/stored", _history(spark, base))
+    history.erase(spark, name, f"{folder}/erased", deleted_customers(spark, base))
+    return history.read(spark, name).drop("day")
+
+
 def payments_with_customer(spark: SparkSession, base: str) -> DataFrame:
     """Each payment change beside its customer as of that moment."""
     payments = of_topic(feed(spark, base), PAYMENTS_TOPIC)
