@@ -11,24 +11,32 @@ from changeflow.llm.tables import saved
 TYPES = {
     "string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*",
 }
-#: How often calls may be moved behind later ones that they depend on. Calls that still aren't in order then depend on each other in a circle.
-MOVES = 20
 
 
 def _in_order(calls: DataFrame) -> DataFrame:
     """Add ``place``: (turn, depth), greater than that of every call whose result
-    the call uses. A call stays in its turn unless one it depends on comes later."""
+    the call uses. A call stays in its turn unless one it depends on comes later.
+
+    Calls are moved until all are in order. Each keeps the ids that it was moved
+    behind, one after the other. Who would follow itself closes a ``circle`` of calls
+    that need each other, and stays where it is.
+    """
     needs = saved(calls.select("conv_id", "id", F.explode("uses").alias("other")).where("id != other").distinct())
-    placed = saved(calls.select("conv_id", "id", F.struct(F.col("turn").alias("turn"), F.lit(0).alias("depth")).alias("place")))
-    for _ in range(MOVES):
-        others = placed.select("conv_id", F.col("id").alias("other"), F.col("place").alias("before"))
-        late = needs.join(placed, ["conv_id", "id"]).join(others, ["conv_id", "other"]).where("before >= place")
+    start = F.struct(F.col("turn").alias("turn"), F.lit(0).alias("depth"))
+    placed = saved(calls.select("conv_id", "id", start.alias("place"), F.array().cast("array<string>").alias("behind"), F.lit(False).alias("circle")))
+    while True:
+        others = placed.select("conv_id", F.col("id").alias("other"), F.struct("place", F.array_append("behind", F.col("id")).alias("ids")).alias("before"))
+        late = needs.join(placed.where("not circle"), ["conv_id", "id"]).join(others, ["conv_id", "other"]).where("before.place >= place")
         late = saved(late.groupBy("conv_id", "id").agg(F.max("before").alias("before")))
         if late.isEmpty():
-            return placed.withColumn("circle", F.lit(False))
-        after = F.struct(F.col("before.turn").alias("turn"), (F.col("before.depth") + 1).alias("depth"))
-        placed = saved(placed.join(late, ["conv_id", "id"], "left").select("conv_id", "id", F.when(F.col("before").isNull(), F.col("place")).otherwise(after).alias("place")))
-    return placed.join(late.select("conv_id", "id", F.lit(True).alias("circle")), ["conv_id", "id"], "left").withColumn("circle", F.coalesce("circle", F.lit(False)))
+            return placed.drop("behind")
+        after = F.struct(F.col("before.place.turn").alias("turn"), (F.col("before.place.depth") + 1).alias("depth"))
+        closes = F.coalesce(F.array_contains("before.ids", F.col("id")), F.lit(False))
+        moves = F.col("before").isNotNull() & ~closes
+        placed = saved(placed.join(late, ["conv_id", "id"], "left").select(
+            "conv_id", "id", F.when(moves, after).otherwise(F.col("place")).alias("place"),
+            F.when(moves, F.col("before.ids")).otherwise(F.col("behind")).alias("behind"), (F.col("circle") | closes).alias("circle"),
+        ))
 
 
 def _argument_problems(name: Column, arguments: Column, tools: dict[str, dict[str, str]]) -> Column:
@@ -66,7 +74,8 @@ def link_tool_calls(turns: DataFrame, tools: dict[str, dict[str, str]]) -> DataF
     result right after its call and every call after those it uses. ``message``
     is canonical JSON: keys sorted, no spaces, nulls left out. ``problems`` says
     what to drop a conversation for: calls without result, results without call,
-    repeated ids, circles, and arguments that don't fit the tool.
+    repeated ids, arguments that don't fit the tool, and, at one call at least of
+    each, circles.
 
     No conversation is gathered in one place: links are joins by conversation and
     id. Nulls are kept as they are; a result with a null ``call_id`` answers no

@@ -31,7 +31,9 @@ from changeflow.llm.words import in_slices, mix, words
 #: Words that all tasks know, 36 MB. What is known of others is joined.
 FREQUENT = 1_000_000
 #: Pairs that a partition holds about, before equal ones are added up.
-PART_PAIRS = 2_000_000
+PART_PAIRS = 500_000
+#: Bytes of text that are looked at together.
+SLICE = 4 << 20
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
 #: Set in the hash of every word. Frequent words have their rank as code, others the hash.
@@ -72,7 +74,7 @@ def _of_frequent(values: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in in_slices(batches):
+    for part in in_slices(batches, most=SLICE):
         keys, counts = np.unique(_tokens(part.column("text"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
@@ -84,7 +86,7 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     if not len(keys):
         keys, n = np.zeros(1, np.uint64), np.zeros(1, np.int64)
     order = np.argsort(keys)
-    return Vocabulary(keys[order], order.astype(np.uint32), n, int(total), int(distinct), int((n > PART_PAIRS // 32).sum()))
+    return Vocabulary(keys[order], order.astype(np.uint32), n, int(total), int(distinct), int((n > PART_PAIRS // 8).sum()))
 
 
 def _pairs(vocabulary: Vocabulary, keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +106,13 @@ def _dealt(vocabulary: Vocabulary, parts: int, before: np.ndarray, pairs: np.nda
     return (mix(np.where(before < np.uint64(vocabulary.spread), pairs, before)) % np.uint64(parts)).astype(np.int64)
 
 
+def _by_part(to: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each partition that occurs in ``to``, and where, in order."""
+    order = np.argsort(to, kind="stable")
+    starts = np.flatnonzero(np.diff(to[order], prepend=-1))
+    return zip(to[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """64-bit integers with their first bytes first, then all second ones and so on: small numbers compress well."""
     return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -117,12 +126,14 @@ def _unpacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def _count_pairs(shared: Broadcast, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        for part in in_slices(batches):
+        for part in in_slices(batches, most=SLICE):
             before, now = _pairs(vocabulary, *_tokens(part.column("text")))
             pairs, first, counts = np.unique(_pair_hash(before, now), return_index=True, return_counts=True)
             before, now, counts = before[first], now[first], counts.astype(np.uint64)
-            to = _dealt(vocabulary, parts, before, pairs)
-            rows = [{"part": p, "before": _packed(before[own]), "now": _packed(now[own]), "counts": _packed(counts[own])} for p in range(parts) for own in [to == p]]
+            rows = [
+                {"part": p, "before": _packed(before[own]), "now": _packed(now[own]), "counts": _packed(counts[own])}
+                for p, own in _by_part(_dealt(vocabulary, parts, before, pairs))
+            ]
             yield pa.RecordBatch.from_pylist(rows)
 
     return run
@@ -213,7 +224,7 @@ def _sum_texts(shared: Broadcast, by_rank: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (weight, _) = shared.value, by_rank.value
         logs = np.log10(vocabulary.counts + 0.5)
-        for part in in_slices(batches):
+        for part in in_slices(batches, most=SLICE):
             keys, owner = _tokens(part.column("text"))
             codes = _codes(vocabulary, keys)
             known = codes < _HASHED
@@ -232,7 +243,7 @@ def _sum_texts(shared: Broadcast, by_rank: Broadcast):
 def _text_pairs(shared: Broadcast, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        for part in in_slices(batches):
+        for part in in_slices(batches, most=SLICE):
             keys, owner = _tokens(part.column("text"))
             before, now = _pairs(vocabulary, keys, owner)
             pairs = _pair_hash(before, now)
@@ -242,8 +253,7 @@ def _text_pairs(shared: Broadcast, parts: int):
             before, now, owner = before[first], now[first], owner[first]
             docs, to = part.column("doc_id").to_numpy(), _dealt(vocabulary, parts, before, pairs[first])
             rows = []
-            for p in range(parts):
-                at = to == p
+            for p, at in _by_part(to):
                 there, sizes = np.unique(owner[at], return_counts=True)
                 rows.append({"part": p, "docs": _packed(docs[there]), "sizes": _packed(sizes), "before": _packed(before[at]), "now": _packed(now[at]), "times": _packed(times[at])})
             yield pa.RecordBatch.from_pylist(rows)

@@ -99,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
         chosen = F.when(fits, F.struct(F.lit(verdict).alias("verdict"), F.lit(site + start).alias("rule"))).otherwise(chosen)
     known = saved(known.withColumn("own", chosen).withColumn("node", F.xxhash64("url")).withColumn("address", _node(F.col("url"))))
 
-    declared = links(pages).select(F.xxhash64("url").alias("a"), _node(F.col("target")).alias("b"))
+    declared = links(pages.where("url is not null")).select(F.xxhash64("url").alias("a"), _node(F.col("target")).alias("b"))
     same = components(known.where("url is not null").select(F.col("node").alias("a"), F.col("address").alias("b")).union(declared))
     known = known.join(same, "node", "left")
     # 'allow' comes before 'block' in the alphabet too.

@@ -292,6 +292,26 @@ def test_tool_calls(spark):
     assert found[7].problems == ["no result", "arguments aren't an object"] and len(found) == len(rows)
 
 
+def test_calls_in_long_chains_and_circles(spark):
+    # Made-up calls: each uses the next one's result, in conversation 2 the last one the first's.
+    schema = "conv_id long, turn long, role string, text string, call struct<id: string, name: string, arguments: string, uses: array<string>>, call_id string"
+    chain = lambda conv, n, last: [(conv, i, "assistant", None, (f"c{i}", "find", "{}", [f"c{i + 1}"] if i < n else last), None) for i in range(n + 1)]
+    rows = chain(1, 23, []) + chain(2, 3, ["c0"]) + [(2, 9, "assistant", None, ("x", "find", "{}", ["c0"]), None)]
+    found = link_tool_calls(spark.createDataFrame(rows, schema), {"find": {}}).orderBy("conv_id", "place").collect()
+    assert [r.place.own_turn for r in found if r.conv_id == 1] == list(range(23, -1, -1))
+    circles = {(r.conv_id, r.place.call) for r in found if "circle" in r.problems}
+    assert circles and {conv for conv, _ in circles} == {2} and (2, "x") not in circles
+    assert link_tool_calls(spark.createDataFrame([], schema), {"find": {}}).isEmpty()
+
+
+def test_null_urls_connect_nothing(spark):
+    # Made-up pages: two without a URL name addresses of two sites as theirs.
+    link = lambda url: f'<link rel="canonical" href="{url}">'
+    rows = [(1, None, link("http://bad.com/")), (2, None, link("http://good.net/")), (3, "http://bad.com/", ""), (4, "http://good.net/", "")]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("block", "bad.com", "/")])
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "allow", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_jobs_over_odd_tables(spark, odd):
     n = spark.read.parquet(f"{odd}/documents.parquet").count()
     rows = jobs.contaminated_documents(spark, odd).collect()
