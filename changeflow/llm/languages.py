@@ -55,7 +55,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in in_slices(batches):
+    for part in in_slices(batches, most=8 << 20):
         bins, first, text_first = _grams(part.column("text"))
         names = part.column("lang").dictionary_encode()
         lang = np.repeat(names.indices.to_numpy(), np.diff(np.append(first, len(bins))[text_first]))

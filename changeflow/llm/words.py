@@ -136,7 +136,7 @@ def words(
 
 
 def in_slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 8 << 20
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 2 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows with about ``most`` bytes of text,
     so that arrays built from them stay small. A longer text comes alone."""
