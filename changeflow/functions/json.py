@@ -115,3 +115,17 @@ def integer_path(text: Column, path: list[str], compact: bool = False) -> Column
     """The integer at ``$.a.b`` of a JSON object text, else NULL."""
     token = F.get_json_object(text, "$." + ".".join(path))
     return F.when(_integer_check(token, text, path, compact), token.try_cast("bigint"))
+
+
+def by_value(text: Column) -> Column:
+    """JSON text with every number outside strings written by its value, so that
+    ``1.0E7`` and ``10000000`` read alike."""
+    string, number = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', r"-?[0-9][0-9.eE+-]*"
+    parts = F.regexp_extract_all(text, F.lit(f'({string}|{number}|[^"0-9-]+)'), F.lit(1))
+
+    def value(part: Column) -> Column:
+        # The decimal tells long integers apart, the double very small and large numbers.
+        exact, wide = part.try_cast("decimal(38,18)"), part.try_cast("double") + F.lit(0.0)
+        return F.concat_ws("~", exact.cast("string"), wide.cast("string"))
+
+    return F.array_join(F.transform(parts, lambda p: F.when(p.rlike("^-?[0-9]"), value(p)).otherwise(p)), "")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.envelope import classify
+from changeflow.functions.json import by_value
 from changeflow.functions.times import day_of_ms, epoch_ms, hour_of, hour_of_ms
 
 ROW_OPS = ("c", "u", "d", "r")
@@ -178,20 +179,6 @@ def image_fields(chg: DataFrame) -> DataFrame:
     )
 
 
-def _by_value(text: F.Column) -> F.Column:
-    """JSON text with every number outside strings written by its value, so that
-    ``1.0E7`` and ``10000000`` read alike."""
-    string, number = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', r"-?[0-9][0-9.eE+-]*"
-    parts = F.regexp_extract_all(text, F.lit(f'({string}|{number}|[^"0-9-]+)'), F.lit(1))
-
-    def value(part: F.Column) -> F.Column:
-        # The decimal tells long integers apart, the double very small and large numbers.
-        exact, wide = part.try_cast("decimal(38,18)"), part.try_cast("double") + F.lit(0.0)
-        return F.concat_ws("~", exact.cast("string"), wide.cast("string"))
-
-    return F.array_join(F.transform(parts, lambda p: F.when(p.rlike("^-?[0-9]"), value(p)).otherwise(p)), "")
-
-
 def field_changes(chg: DataFrame, topic: str = "shopdb.public.customers") -> DataFrame:
     """How often each field differs between ``before`` and ``after`` of
     updates carrying both images. A missing key equals JSON null."""
@@ -212,7 +199,7 @@ def field_changes(chg: DataFrame, topic: str = "shopdb.public.customers") -> Dat
     def canonical(m: str) -> F.Column:
         return F.coalesce(F.to_json(F.try_element_at(m, F.col("field"))), F.lit("null"))
 
-    same = (canonical("b") == canonical("a")) | (_by_value(canonical("b")) == _by_value(canonical("a")))
+    same = (canonical("b") == canonical("a")) | (by_value(canonical("b")) == by_value(canonical("a")))
     # Each counted update also contributes one row under a NULL field, which
     # carries the denominator through the same aggregation.
     marked = pairs.where(~same).select("field").unionByName(both.select(F.lit(None).cast("string").alias("field")))

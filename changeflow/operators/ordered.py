@@ -148,3 +148,20 @@ def with_prior_max(
         F.col("_cf_local").isNull(), carried
     ).when(carried.isNull(), F.col("_cf_local")).otherwise(F.greatest("_cf_local", carried))
     return joined.select(*df.columns, prior.alias(alias))
+
+
+def numbered(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], alias: str, parts: int | None = None
+) -> DataFrame:
+    """Add ``alias``: the row's number within its group in ``order``, from 0 without gaps.
+
+    ``order`` must be unique within a group, and group columns must not be NULL.
+    """
+    ranged = _ranged(df, [*group, *order], parts)
+    local = F.row_number().over(Window.partitionBy(_PART, *group).orderBy(*order))
+    # One row per range partition and group in it.
+    earlier = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(_PART, *group).agg(F.count(F.lit(1)).alias("_cf_rows"))
+    before = sizes.select(_PART, *group, F.coalesce(F.sum("_cf_rows").over(earlier), F.lit(0)).alias("_cf_before"))
+    counted = ranged.withColumn("_cf_local", local).join(before, [_PART, *group])
+    return counted.select(*df.columns, (F.col("_cf_before") + F.col("_cf_local") - 1).alias(alias))

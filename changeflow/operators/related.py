@@ -75,3 +75,39 @@ def orphans(children: DataFrame, customers: DataFrame) -> DataFrame:
     return named.select(*columns, reason.alias("reason")).unionByName(
         rows.where("customer_id is null").select(*columns, F.lit("no_reference").alias("reason"))
     )
+
+
+def customer_overview(customers: DataFrame, addresses: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per current customer with what the other tables say about them.
+
+    All three are current states (``id, after_json, commit_ms``). ``cities`` are the distinct
+    cities of a customer's addresses, ``totals`` the number and sum of their payments per
+    currency and state; both are in order, and empty if there are none. Rows that name no
+    current customer are left out. A missing field or one of another type reads NULL.
+
+    Addresses and payments are added up per customer before they meet, so neither multiplies
+    the other, and a customer with very many of them sends a few rows per task.
+    """
+    homes = _text_fields(addresses, "after_json", ("city",), ("customer_id",)).select("customer_id", "city", F.lit(True).alias("home"))
+    paid = _text_fields(payments, "after_json", ("currency", "state"), ("customer_id", "amount_cents")).select(
+        "customer_id", "currency", "state", F.col("amount_cents").cast("decimal(20,0)").alias("amount"), "commit_ms", F.lit(False).alias("home")
+    )
+    rows = homes.unionByName(paid, allowMissingColumns=True).where("customer_id is not null")
+    parts = rows.groupBy("customer_id", "home", "city", "currency", "state").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(38,0)").alias("amount"), F.max("commit_ms").alias("last_ms")
+    )
+    total = F.struct("currency", "state", F.col("n").alias("payments"), F.col("amount").alias("amount_cents"))
+    related = parts.groupBy(F.col("customer_id").alias("id")).agg(
+        F.sum(F.when(F.col("home"), F.col("n"))).alias("addresses"),
+        F.sort_array(F.collect_set("city")).alias("cities"),
+        F.sum(F.when(~F.col("home"), F.col("n"))).alias("payments"),
+        F.max("last_ms").alias("last_payment_ms"),
+        F.sort_array(F.collect_list(F.when(~F.col("home"), total))).alias("totals"),
+    )
+    own = _text_fields(customers.select("id", "after_json"), "after_json", ("name", "email", "country", "status"), ("balance_cents",))
+    none = lambda c: F.coalesce(c, F.array().cast(related.schema[c].dataType)).alias(c)
+    number = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return own.join(related, "id", "left").select(
+        "id", "name", "email", "country", "status", "balance_cents",
+        number("addresses"), none("cities"), number("payments"), "last_payment_ms", none("totals"),
+    )

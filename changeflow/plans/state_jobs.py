@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators import deltas, history, related, state, state_table
+from changeflow.operators import deltas, history, refill, related, state, state_table, typed_tables, undo
 from changeflow.operators.bronze import of_topic, to_bronze
 from changeflow.operators.changes import changes as distinct_changes
 from changeflow.operators.changes import feed_changes
@@ -135,6 +135,38 @@ def customer_base_daily(
     return deltas.base_daily(customer_changes(spark, base), first, last)
 
 
+def customer_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Current customers with their addresses and payment totals."""
+    rows = feed(spark, base)
+    current = lambda topic: state.current_state(feed_changes(of_topic(rows, topic)))
+    return related.customer_overview(
+        state.current_state(customer_changes(spark, base)), current(ADDRESSES_TOPIC), current(PAYMENTS_TOPIC)
+    )
+
+
+def undo_faulty_changes(
+    spark: SparkSession, base: str, from_ms: int = 1793955600000, to_ms: int = 1793966400000
+) -> DataFrame:
+    """What to write to take back the customer changes of 6 November 2026, 09:00 to 12:00 UTC."""
+    return undo.undo_period(customer_changes(spark, base), from_ms, to_ms)
+
+
+def topic_refill(spark: SparkSession, base: str, partitions: int = 3) -> DataFrame:
+    """Write the whole customer history as messages of its topic, and read them back."""
+    folder = new_folder(spark, "refill")
+    refill.refill(customer_changes(spark, base), CUSTOMER_TOPIC, partitions).write.parquet(folder)
+    return spark.read.parquet(folder).select(
+        "partition", "offset", "lsn", F.col("value").isNull().alias("tombstone"),
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+    )
+
+
+def publish_typed_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the current rows of every topic as typed tables, and describe their columns."""
+    rows = state.current_state(feed_changes(feed(spark, base)), ("topic", "id"))
+    return typed_tables.publish(spark, rows, new_folder(spark, "published"))
+
+
 # SQL statements (DuckDB) of the results that plain SQL can state.
 
 _EMPTY_BRONZE_ROW = (
