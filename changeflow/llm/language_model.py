@@ -11,7 +11,8 @@ own. A token's probability depends on the one before it:
 
 What is known of the most frequent words goes to all tasks, and that of others is
 joined. Pairs, whose number grows with the corpus, stay in partitions by hash; the
-texts' pairs are brought to them. Pairs travel as packed arrays, added up first.
+texts' pairs are brought to them, and what is found goes back to the slice of texts
+that asked. Pairs and answers travel as packed arrays, added up first.
 """
 
 from __future__ import annotations
@@ -114,13 +115,18 @@ def _by_part(to: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit integers with their first bytes first, then all second ones and so on: small numbers compress well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers or floats with their first bytes first, then all second ones and
+    so on, compressed: of small or frequent numbers little is left. Their count comes first."""
+    data = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    rows = (np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for b in column.to_pylist())
-    return np.concatenate([np.zeros(0, np.uint64), *rows])
+    rows = [np.zeros(0, np.uint64)]
+    for b in column.to_pylist():
+        data = np.frombuffer(pa.decompress(memoryview(b)[8:], 8 * int.from_bytes(b[:8], "little"), "zstd"), np.uint8)
+        rows.append(np.ascontiguousarray(data.reshape(8, -1).T).view(np.uint64).ravel())
+    return np.concatenate(rows)
 
 
 def _count_pairs(shared: Broadcast, parts: int):
@@ -184,7 +190,8 @@ def _contexts(shared: Broadcast, discounts: np.ndarray, table: DataFrame, counts
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             before, now, times = (_unpacked(row.column(c)) for c in ("before", "now", "counts"))
             codes, number = np.unique(before, return_inverse=True)
-            single = np.where(now < _HASHED, _of_frequent(vocabulary.counts, now) + 0.5, 0) / vocabulary.base
+            # Words that aren't frequent came once at least; what they came more often is joined.
+            single = np.where(now < _HASHED, _of_frequent(vocabulary.counts, now) + 0.5, 1.5) / vocabulary.base
             columns = [np.bincount(number, x, len(codes)) for x in (times, _discounted(discounts, times), single)]
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), *map(pa.array, columns)], ["code", "n", "kept", "seen"])
 
@@ -197,9 +204,9 @@ def _contexts(shared: Broadcast, discounts: np.ndarray, table: DataFrame, counts
     vocabulary = shared.value
     zero, base = F.lit(0.0), F.lit(vocabulary.base)
     rows = table.mapInArrow(sums, "code long, n double, kept double, seen double")
-    if vocabulary.distinct > FREQUENT:
-        others = table.select("before", "now").mapInArrow(before_others, "code long, key long").join(counts, "key")
-        rows = rows.union(others.select("code", zero, zero, (F.col("n") + 0.5) / base))
+    if vocabulary.distinct > FREQUENT and vocabulary.counts[-1] > 1:
+        others = table.select("before", "now").mapInArrow(before_others, "code long, key long").join(counts.where("n > 1"), "key")
+        rows = rows.union(others.select("code", zero, zero, (F.col("n") - 1) / base))
     rows = rows.groupBy("code").agg(*(F.sum(c).alias(c) for c in ("n", "kept", "seen")))
     # Without a discount (all counts high) seen and unseen share as if one more pair had come.
     rest = 1 - F.col("kept") / F.col("n")
@@ -255,23 +262,24 @@ def _text_pairs(shared: Broadcast, parts: int):
             rows = []
             for p, at in _by_part(to):
                 there, sizes = np.unique(owner[at], return_counts=True)
-                rows.append({"part": p, "docs": _packed(docs[there]), "sizes": _packed(sizes), "before": _packed(before[at]), "now": _packed(now[at]), "times": _packed(times[at])})
+                rows.append({"part": p, "slice": int(docs[0]), "docs": _packed(docs[there]), "sizes": _packed(sizes), "before": _packed(before[at]), "now": _packed(now[at]), "times": _packed(times[at])})
             yield pa.RecordBatch.from_pylist(rows)
 
     return run
 
 
 def _score_pairs(shared: Broadcast, discounts: np.ndarray, by_rank: Broadcast):
-    """For each text, by how much its seen pairs exceed what backing off gives them.
-    Where that takes a word that isn't frequent, a row with its ``code`` tells how
-    often it is the ``first`` and the ``second`` of such a pair."""
+    """For each slice of texts, by how much the seen pairs of its ``docs`` exceed what
+    backing off gives them (``logs``). Where that takes a word that isn't frequent,
+    ``codes`` has it, with its document in ``owners`` and how often it is the
+    ``first`` and the ``second`` of such a pair."""
 
     def run(table: pa.Table, texts: pa.Table) -> pa.Table:
         vocabulary, (_, gain) = shared.value, by_rank.value
         known = _pair_hash(*(_unpacked(table.column(c)) for c in ("before", "now")))
         value = np.log10(_discounted(discounts, _unpacked(table.column("counts"))))
         logs = np.log10((vocabulary.counts + 0.5) / vocabulary.base) if len(known) else None
-        rows = [[np.zeros(0, t)] for t in (np.int64, float, np.int64, np.int64, np.int64)]
+        rows = []
         for batch in texts.to_batches(max_chunksize=1) if len(known) else ():
             docs, sizes, before, now, times = (_unpacked(batch.column(c)).view(np.int64) for c in ("docs", "sizes", "before", "now", "times"))
             before, now, pairs = before.view(np.uint64), now.view(np.uint64), _pair_hash(before.view(np.uint64), now.view(np.uint64))
@@ -279,19 +287,36 @@ def _score_pairs(shared: Broadcast, discounts: np.ndarray, by_rank: Broadcast):
             seen = np.flatnonzero(known[at] == pairs)
             owner, before, now, times = np.repeat(np.arange(len(docs)), sizes)[seen], before[seen], now[seen], times[seen]
             more = value[at[seen]] + _of_frequent(gain, before) - _of_frequent(logs, now)
-            none = np.zeros(len(docs), np.int64)
-            found = [(docs, np.bincount(owner, more * times, len(docs)), none, none, none)]
-            for codes, first in ((before, 1), (now, 0)):
-                own = codes >= _HASHED
-                n = times[own]
-                found.append((docs[owner[own]], np.zeros(len(n)), codes[own].view(np.int64), n * first, n * (1 - first)))
-            for column, *values in zip(rows, *found):
-                column.extend(values)
-        return pa.table(dict(zip(("doc_id", "logs", "code", "first", "second"), map(np.concatenate, rows))))
+            own = [before >= _HASHED, now >= _HASHED]
+            n = [times[x] for x in own]
+            columns = [
+                docs, np.bincount(owner, more * times, len(docs)), np.concatenate([docs[owner[x]] for x in own]), np.concatenate([before[own[0]], now[own[1]]]),
+                np.concatenate([n[0], np.zeros_like(n[1])]), np.concatenate([np.zeros_like(n[0]), n[1]]),
+            ]
+            rows.append([batch.column("slice")[0].as_py(), *map(_packed, columns)])
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, [pa.int64()] + [pa.binary()] * 6)], _ANSWERS)
 
     return run
 
 
+_ANSWERS = ["slice", "docs", "logs", "owners", "codes", "first", "second"]
+
+
+def _add_answers(group: pa.Table) -> pa.Table:
+    """Add up what the partitions of pairs found for the texts of one slice. Rows with
+    ``code`` 0 have the texts' logarithms, the others tell of words that aren't frequent."""
+    docs, logs, owners, codes, first, second = (_unpacked(group.column(c)).view(np.int64) for c in _ANSWERS[1:])
+    texts, number = np.unique(docs, return_inverse=True)
+    logs = np.bincount(number, logs.view(float), len(texts))
+    _, at, number = np.unique(mix(owners.view(np.uint64)) ^ codes.view(np.uint64), return_index=True, return_inverse=True)
+    none = np.zeros(len(texts), np.int64)
+    add = lambda x: np.concatenate([none, np.bincount(number, x, len(at)).astype(np.int64)])
+    return pa.table({
+        "doc_id": np.concatenate([texts, owners[at]]), "logs": np.concatenate([logs, np.zeros(len(at))]),
+        "code": np.concatenate([none, codes[at]]), "first": add(first), "second": add(second),
+    })
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Learn from the whole texts of ``training`` (``text``) and score those of
     ``docs`` (``doc_id`` long and unique, ``text``).
@@ -318,10 +343,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, n_known long, logs double, weights double, others array<struct<code: long, times: long>>"
     texts = saved(docs.mapInArrow(_sum_texts(shared, by_rank), schema))
-    pairs = docs.mapInArrow(_text_pairs(shared, parts), "part long, docs binary, sizes binary, before binary, now binary, times binary")
-    scored = saved(table.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(
-        _score_pairs(shared, discounts, by_rank), "doc_id long, logs double, code long, first long, second long"
-    ))
+    pairs = docs.mapInArrow(_text_pairs(shared, parts), "part long, slice long, docs binary, sizes binary, before binary, now binary, times binary")
+    answers = table.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(
+        _score_pairs(shared, discounts, by_rank), "slice long, docs binary, logs binary, owners binary, codes binary, first binary, second binary"
+    )
+    scored = saved(answers.groupBy("slice").applyInArrow(_add_answers, "doc_id long, logs double, code long, first long, second long"))
     # Codes of words that aren't frequent are negative as signed integers.
     none, single = F.lit(0).cast("long"), F.log10(F.col("n") + 0.5)
     others = texts.select("doc_id", F.inline("others")).select("doc_id", "code", "times", none.alias("first"), none.alias("second"))

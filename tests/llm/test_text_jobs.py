@@ -200,6 +200,22 @@ def test_every_word_has_its_own_contexts(spark, docs, monkeypatch, frequent):
         assert r.n_known == sum(x in counts for x in w[1:])
 
 
+def test_answers_come_back_once_for_each_text(spark, docs, monkeypatch):
+    """However many partitions the pairs lie in. Words that came once need no join to be counted."""
+    steps, saved = [], language_model.saved
+    monkeypatch.setattr(language_model, "saved", lambda df, *name: steps.append((df, saved(df, *name))) or steps[-1][1])
+    monkeypatch.setattr(language_model, "PART_PAIRS", 500)
+    monkeypatch.setattr(language_model, "FREQUENT", 50)
+    once = [(i, " ".join(f"w{i}x{k}" for k in range(100))) for i in range(30)]
+    rows = spark.createDataFrame(once, "doc_id long, text string")
+    assert score_texts(rows, rows).where("score < 0 and n_known = 101").count() == len(once)
+    tables = {tuple(df.columns): (df, done) for df, done in steps}
+    contexts, _ = tables["code", "n", "weight", "gain"]
+    assert "Join" not in contexts._jdf.queryExecution().optimizedPlan().toString()
+    _, answers = tables["doc_id", "logs", "code", "first", "second"]
+    assert answers.where("code = 0").count() == len(once)
+
+
 def test_pieces_equal_the_library():
     from sentencepiece import SentencePieceProcessor
 
