@@ -9,10 +9,11 @@ own. A token's probability depends on the one before it:
   weight of the first that makes the sum over all words exactly one. Words that
   training doesn't have count as one, which no pair has.
 
-What is known of the most frequent words goes to all tasks, and that of others is
-joined. Pairs, whose number grows with the corpus, stay in partitions by hash; the
-texts' pairs are brought to them, and what is found goes back to the slice of texts
-that asked. Pairs and answers travel as packed arrays, added up first.
+What is known of the most frequent words goes to all tasks. Pairs, whose number grows
+with the corpus, stay in partitions by their first word, which so hold all that is known
+of other words too: each token is the first of one pair. The texts' pairs are brought to
+them, and what is found goes back to the slice of texts that asked, as sums for each text.
+Pairs and answers travel as packed arrays.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.tables import saved
 from changeflow.llm.words import in_slices, mix, words
 
-#: Words that all tasks know, 36 MB. What is known of others is joined.
+#: Words that all tasks know, 36 MB. What is known of others lies with their pairs.
 FREQUENT = 1_000_000
 #: Pairs that a partition holds about, before equal ones are added up.
 PART_PAIRS = 500_000
@@ -40,6 +41,8 @@ DISCOUNTED = 5
 #: Set in the hash of every word. Frequent words have their rank as code, others the hash.
 _HASHED = np.uint64(1 << 63)
 _END = np.uint64(0x5851F42D4C957F2D) | _HASHED
+#: Sums of logarithms travel as whole numbers of this part of one.
+_UNIT = 2.0**-30
 
 
 class Vocabulary(NamedTuple):
@@ -121,12 +124,36 @@ def _packed(numbers: np.ndarray) -> bytes:
     return len(numbers).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _unpacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def _unpacked_rows(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
     rows = [np.zeros(0, np.uint64)]
-    for b in column.to_pylist():
+    for b in column.drop_null().to_pylist():
         data = np.frombuffer(pa.decompress(memoryview(b)[8:], 8 * int.from_bytes(b[:8], "little"), "zstd"), np.uint8)
         rows.append(np.ascontiguousarray(data.reshape(8, -1).T).view(np.uint64).ravel())
-    return np.concatenate(rows)
+    return rows
+
+
+def _unpacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.concatenate(_unpacked_rows(column))
+
+
+def _packed_ids(ids: np.ndarray) -> bytes:
+    """Steps between ids, which are small where ids are in order."""
+    return _packed(np.diff(ids, prepend=np.int64(0)))
+
+
+def _unpacked_ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.concatenate([np.cumsum(steps.view(np.int64)) for steps in _unpacked_rows(column)])
+
+
+def _packed_sums(sums: np.ndarray) -> bytes:
+    """Signs come last, so that small sums have few bits."""
+    whole = np.rint(sums / _UNIT).astype(np.int64)
+    return _packed(whole << 1 ^ whole >> 63)
+
+
+def _unpacked_sums(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    whole = _unpacked(column).view(np.int64)
+    return (whole >> 1 & np.int64(2**63 - 1) ^ -(whole & 1)) * _UNIT
 
 
 def _count_pairs(shared: Broadcast, parts: int):
@@ -180,53 +207,63 @@ def _discounts(table: DataFrame) -> np.ndarray:
     return good_turing(np.array([found.get(r, 0) for r in range(DISCOUNTED + 3)], float))
 
 
-def _contexts(shared: Broadcast, discounts: np.ndarray, table: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each word's ``code`` how often it came (``n``) and two decimal logarithms:
-    ``weight``, by which it multiplies the probability of words not seen after it,
-    and ``gain``, by which a discounted count of one after it exceeds that weight."""
+def _backoff(n: np.ndarray, kept: np.ndarray, seen: np.ndarray, base: float) -> tuple[np.ndarray, np.ndarray]:
+    """Two decimal logarithms for words that came ``n`` times: the weight by which each
+    multiplies the probability of words not seen after it, and the gain by which a
+    discounted count of one after it exceeds that weight. ``kept`` is the sum of the
+    discounted counts, ``seen`` the probability of the words seen after it by themselves."""
+    # Without a discount (all counts high) seen and unseen share as if one more pair had come.
+    rest = np.where(kept < n, 1 - kept / n, 1 / (n + 1))
+    # Unknown words are never seen, so their share at least is left.
+    weight = np.log10(rest / np.maximum(1 - seen, 0.5 / base))
+    return weight, np.log10((1 - rest) / kept) - weight
+
+
+def _repeated_others(vocabulary: Vocabulary, table: DataFrame, counts: DataFrame) -> DataFrame:
+    """How often (``n``) words came that aren't frequent, but came more than once: for each
+    pair with such a word (``key``) as the second, with its first (``code``) and partition."""
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            before, now = (_unpacked(row.column(c)) for c in ("before", "now"))
+            own = now >= _HASHED
+            part = np.full(own.sum(), row.column("part")[0].as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(x[own].view(np.int64)) for x in (before, now))], ["part", "code", "key"])
+
+    schema = "part long, code long, key long"
+    if vocabulary.distinct <= FREQUENT or vocabulary.counts[-1] == 1:
+        return table.sparkSession.createDataFrame([], schema + ", n long")
+    return saved(table.select("part", "before", "now").mapInArrow(others, schema).join(counts.where("n > 1"), "key").select("part", "code", "key", "n"))
+
+
+def _by_rank(shared: Broadcast, discounts: np.ndarray, table: DataFrame, repeated: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Weight and gain of the frequent words."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             before, now, times = (_unpacked(row.column(c)) for c in ("before", "now", "counts"))
+            own = before < _HASHED
+            before, now, times = before[own], now[own], times[own]
             codes, number = np.unique(before, return_inverse=True)
-            # Words that aren't frequent came once at least; what they came more often is joined.
+            # Words that aren't frequent came once at least; what they came more often is added below.
             single = np.where(now < _HASHED, _of_frequent(vocabulary.counts, now) + 0.5, 1.5) / vocabulary.base
             columns = [np.bincount(number, x, len(codes)) for x in (times, _discounted(discounts, times), single)]
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), *map(pa.array, columns)], ["code", "n", "kept", "seen"])
 
-    def before_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            before, now = (_unpacked(row.column(c)) for c in ("before", "now"))
-            own = now >= _HASHED
-            yield pa.RecordBatch.from_arrays([pa.array(x[own].view(np.int64)) for x in (before, now)], ["code", "key"])
-
-    vocabulary = shared.value
-    zero, base = F.lit(0.0), F.lit(vocabulary.base)
-    rows = table.mapInArrow(sums, "code long, n double, kept double, seen double")
-    if vocabulary.distinct > FREQUENT and vocabulary.counts[-1] > 1:
-        others = table.select("before", "now").mapInArrow(before_others, "code long, key long").join(counts.where("n > 1"), "key")
-        rows = rows.union(others.select("code", zero, zero, (F.col("n") - 1) / base))
-    rows = rows.groupBy("code").agg(*(F.sum(c).alias(c) for c in ("n", "kept", "seen")))
-    # Without a discount (all counts high) seen and unseen share as if one more pair had come.
-    rest = 1 - F.col("kept") / F.col("n")
-    rows = rows.withColumn("rest", F.when(rest <= 0, 1 / (F.col("n") + 1)).otherwise(rest))
-    # Unknown words are never seen, so their share at least is left.
-    rows = rows.withColumn("weight", F.log10(F.col("rest") / F.greatest(1 - F.col("seen"), 0.5 / base)))
-    return saved(rows.select("code", "n", "weight", (F.log10((1 - F.col("rest")) / F.col("kept")) - F.col("weight")).alias("gain")))
-
-
-def _by_rank(vocabulary: Vocabulary, contexts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Weight and gain of the frequent words."""
-    rows = contexts.where("code >= 0").select("code", "weight", "gain").toArrow()
+    vocabulary, zero = shared.value, F.lit(0.0)
+    rows = table.mapInArrow(sums, "code long, n double, kept double, seen double").union(
+        repeated.where("code >= 0").select("code", zero, zero, (F.col("n") - 1) / F.lit(vocabulary.base))
+    )
+    found = rows.groupBy("code").agg(*(F.sum(c).alias(c) for c in ("n", "kept", "seen"))).toArrow()
     weight, gain = np.zeros(len(vocabulary.counts)), np.zeros(len(vocabulary.counts))
-    at = rows.column("code").to_numpy()
-    weight[at], gain[at] = rows.column("weight").to_numpy(), rows.column("gain").to_numpy()
+    at = found.column("code").to_numpy()
+    weight[at], gain[at] = _backoff(*(found.column(c).to_numpy() for c in ("n", "kept", "seen")), vocabulary.base)
     return weight, gain
 
 
 def _sum_texts(shared: Broadcast, by_rank: Broadcast):
-    """For each text the tokens, those of frequent words, sums of these words' logarithms, and the other words."""
+    """For each text the tokens, those of frequent words, and sums of these words' logarithms."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (weight, _) = shared.value, by_rank.value
@@ -236,12 +273,9 @@ def _sum_texts(shared: Broadcast, by_rank: Broadcast):
             codes = _codes(vocabulary, keys)
             known = codes < _HASHED
             add = lambda x: np.bincount(owner, x, part.num_rows)
-            pairs, times = np.unique(np.stack([owner[~known].astype(np.uint64), keys[~known]]), axis=1, return_counts=True) if not known.all() else (np.zeros((2, 0), np.uint64), np.zeros(0, np.int64))
-            cuts = np.searchsorted(pairs[0], np.arange(part.num_rows + 1)).astype(np.int32)
-            others = pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays([pa.array(pairs[1].view(np.int64)), pa.array(times)], ["code", "times"]))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(add(np.ones(len(owner))).astype(np.int64)), pa.array(add(known).astype(np.int64)), pa.array(add(_of_frequent(logs, codes))), pa.array(add(_of_frequent(weight, codes))), others],
-                ["doc_id", "n_tokens", "n_known", "logs", "weights", "others"],
+                [part.column("doc_id"), pa.array(add(np.ones(len(owner))).astype(np.int64)), pa.array(add(known).astype(np.int64)), pa.array(add(_of_frequent(logs, codes))), pa.array(add(_of_frequent(weight, codes)))],
+                ["doc_id", "n_tokens", "n_known", "logs", "weights"],
             )
 
     return run
@@ -262,59 +296,65 @@ def _text_pairs(shared: Broadcast, parts: int):
             rows = []
             for p, at in _by_part(to):
                 there, sizes = np.unique(owner[at], return_counts=True)
-                rows.append({"part": p, "slice": int(docs[0]), "docs": _packed(docs[there]), "sizes": _packed(sizes), "before": _packed(before[at]), "now": _packed(now[at]), "times": _packed(times[at])})
+                rows.append({"part": p, "slice": int(docs[0]), "docs": _packed_ids(docs[there]), "sizes": _packed(sizes), "before": _packed(before[at]), "now": _packed(now[at]), "times": _packed(times[at])})
             yield pa.RecordBatch.from_pylist(rows)
 
     return run
 
 
 def _score_pairs(shared: Broadcast, discounts: np.ndarray, by_rank: Broadcast):
-    """For each slice of texts, by how much the seen pairs of its ``docs`` exceed what
-    backing off gives them (``logs``). Where that takes a word that isn't frequent,
-    ``codes`` has it, with its document in ``owners`` and how often it is the
-    ``first`` and the ``second`` of such a pair."""
+    """For each slice of texts, sums for its ``docs``: their tokens of words that training
+    has but that aren't frequent (``known``), the logarithms of these words' counts
+    (``logs``), and by how much backing off and seen pairs change that (``gains``)."""
 
     def run(table: pa.Table, texts: pa.Table) -> pa.Table:
         vocabulary, (_, gain) = shared.value, by_rank.value
-        known = _pair_hash(*(_unpacked(table.column(c)) for c in ("before", "now")))
-        value = np.log10(_discounted(discounts, _unpacked(table.column("counts"))))
-        logs = np.log10((vocabulary.counts + 0.5) / vocabulary.base) if len(known) else None
+        before, now, counts = (_unpacked(table.column(c)) for c in ("before", "now", "counts"))
         rows = []
-        for batch in texts.to_batches(max_chunksize=1) if len(known) else ():
-            docs, sizes, before, now, times = (_unpacked(batch.column(c)).view(np.int64) for c in ("docs", "sizes", "before", "now", "times"))
-            before, now, pairs = before.view(np.uint64), now.view(np.uint64), _pair_hash(before.view(np.uint64), now.view(np.uint64))
-            at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-            seen = np.flatnonzero(known[at] == pairs)
-            owner, before, now, times = np.repeat(np.arange(len(docs)), sizes)[seen], before[seen], now[seen], times[seen]
-            more = value[at[seen]] + _of_frequent(gain, before) - _of_frequent(logs, now)
-            own = [before >= _HASHED, now >= _HASHED]
-            n = [times[x] for x in own]
-            columns = [
-                docs, np.bincount(owner, more * times, len(docs)), np.concatenate([docs[owner[x]] for x in own]), np.concatenate([before[own[0]], now[own[1]]]),
-                np.concatenate([n[0], np.zeros_like(n[1])]), np.concatenate([np.zeros_like(n[0]), n[1]]),
-            ]
-            rows.append([batch.column("slice")[0].as_py(), *map(_packed, columns)])
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, [pa.int64()] + [pa.binary()] * 6)], _ANSWERS)
+        if len(before):
+            pairs, kept = _pair_hash(before, now), _discounted(discounts, counts)
+            # How often the second word came. Those that aren't frequent came once, if nothing else is said.
+            often, first = np.unique(table.column("key").drop_null().to_numpy().view(np.uint64), return_index=True)
+            single = np.where(now < _HASHED, _of_frequent(vocabulary.counts, now), 1)
+            if len(often):
+                at = np.minimum(np.searchsorted(often, now), len(often) - 1)
+                single = np.where(often[at] == now, table.column("n").drop_null().to_numpy()[first][at], single)
+            single = (single + 0.5) / vocabulary.base
+            own = np.flatnonzero(before >= _HASHED)
+            others, number = np.unique(before[own], return_inverse=True)
+            n, *sums = (np.bincount(number, x[own], len(others)) for x in (counts, kept, single))
+            weight, more = _backoff(n, *sums, vocabulary.base)
+            gains = _of_frequent(gain, before) + np.log10(kept) - np.log10(single)
+            gains[own] += more[number]
+            single = np.log10(n + 0.5)
+        for batch in texts.to_batches(max_chunksize=1) if len(before) else ():
+            docs, (sizes, first, second, times) = _unpacked_ids(batch.column("docs")), (_unpacked(batch.column(c)) for c in ("sizes", "before", "now", "times"))
+            owner, asked = np.repeat(np.arange(len(docs)), sizes.view(np.int64)), _pair_hash(first, second)
+            at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
+            found = np.where(pairs[at] == asked, gains[at], 0)
+            known, logs = np.zeros(len(docs), np.int64), np.zeros(len(docs))
+            if len(others):
+                at = np.minimum(np.searchsorted(others, first), len(others) - 1)
+                own = np.flatnonzero(others[at] == first)
+                at = at[own]
+                found[own] += weight[at]
+                known = np.bincount(owner[own], times[own], len(docs)).astype(np.int64)
+                logs = np.bincount(owner[own], single[at] * times[own], len(docs))
+            found = np.bincount(owner, found * times, len(docs))
+            some = (found != 0) | (known > 0)
+            rows.append([batch.column("slice")[0].as_py(), _packed_ids(docs[some]), _packed(known[some]), _packed_sums(logs[some]), _packed_sums(found[some])])
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, [pa.int64()] + [pa.binary()] * 4)], ["slice", "docs", "known", "logs", "gains"])
 
     return run
 
 
-_ANSWERS = ["slice", "docs", "logs", "owners", "codes", "first", "second"]
-
-
 def _add_answers(group: pa.Table) -> pa.Table:
-    """Add up what the partitions of pairs found for the texts of one slice. Rows with
-    ``code`` 0 have the texts' logarithms, the others tell of words that aren't frequent."""
-    docs, logs, owners, codes, first, second = (_unpacked(group.column(c)).view(np.int64) for c in _ANSWERS[1:])
-    texts, number = np.unique(docs, return_inverse=True)
-    logs = np.bincount(number, logs.view(float), len(texts))
-    _, at, number = np.unique(mix(owners.view(np.uint64)) ^ codes.view(np.uint64), return_index=True, return_inverse=True)
-    none = np.zeros(len(texts), np.int64)
-    add = lambda x: np.concatenate([none, np.bincount(number, x, len(at)).astype(np.int64)])
-    return pa.table({
-        "doc_id": np.concatenate([texts, owners[at]]), "logs": np.concatenate([logs, np.zeros(len(at))]),
-        "code": np.concatenate([none, codes[at]]), "first": add(first), "second": add(second),
-    })
+    """Add up what the partitions of pairs found for each text of one slice."""
+    docs, number = np.unique(_unpacked_ids(group.column("docs")), return_inverse=True)
+    known, logs, gains = (
+        np.bincount(number, x, len(docs)) for x in (_unpacked(group.column("known")), *(_unpacked_sums(group.column(c)) for c in ("logs", "gains")))
+    )
+    return pa.table({"doc_id": docs, "more_known": known.astype(np.int64), "more_logs": logs.astype(float), "gains": gains.astype(float)})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -338,31 +378,22 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     packed = training.mapInArrow(_count_pairs(shared, parts), schema)
     table = saved(packed.groupBy("part").applyInArrow(_add_pairs, schema), "pairs")
     discounts = _discounts(table)
-    contexts = _contexts(shared, discounts, table, counts)
-    by_rank = docs.sparkSession.sparkContext.broadcast(_by_rank(vocabulary, contexts))
+    repeated = _repeated_others(vocabulary, table, counts)
+    by_rank = docs.sparkSession.sparkContext.broadcast(_by_rank(shared, discounts, table, repeated))
 
-    schema = "doc_id long, n_tokens long, n_known long, logs double, weights double, others array<struct<code: long, times: long>>"
-    texts = saved(docs.mapInArrow(_sum_texts(shared, by_rank), schema))
+    texts = saved(docs.mapInArrow(_sum_texts(shared, by_rank), "doc_id long, n_tokens long, n_known long, logs double, weights double"))
     pairs = docs.mapInArrow(_text_pairs(shared, parts), "part long, slice long, docs binary, sizes binary, before binary, now binary, times binary")
-    answers = table.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(
-        _score_pairs(shared, discounts, by_rank), "slice long, docs binary, logs binary, owners binary, codes binary, first binary, second binary"
-    )
-    scored = saved(answers.groupBy("slice").applyInArrow(_add_answers, "doc_id long, logs double, code long, first long, second long"))
-    # Codes of words that aren't frequent are negative as signed integers.
-    none, single = F.lit(0).cast("long"), F.log10(F.col("n") + 0.5)
-    others = texts.select("doc_id", F.inline("others")).select("doc_id", "code", "times", none.alias("first"), none.alias("second"))
-    others = others.union(scored.where("code < 0").select("doc_id", "code", none, "first", "second"))
-    others = others.join(contexts.where("code < 0"), "code").groupBy("doc_id").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * single).alias("more_logs"),
-        F.sum(F.col("times") * F.col("weight") + F.col("first") * F.col("gain") - F.col("second") * (single - F.log10(F.lit(vocabulary.base)))).alias("more_gains"),
+    known = table.unionByName(repeated.select("part", "key", "n"), allowMissingColumns=True)
+    answers = known.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(
+        _score_pairs(shared, discounts, by_rank), "slice long, docs binary, known binary, logs binary, gains binary"
     )
-    scored = scored.where("code = 0").groupBy("doc_id").agg(F.sum("logs").alias("gains"))
+    scored = saved(answers.groupBy("slice").applyInArrow(_add_answers, "doc_id long, more_known long, more_logs double, gains double"))
 
     zero = lambda c: F.coalesce(c, F.lit(0))
     known = F.col("n_known") + zero("more_known")
     logs = F.col("logs") + zero("more_logs") + (F.col("n_tokens") - known) * F.log10(F.lit(0.5))
     base = logs - F.col("n_tokens") * F.log10(F.lit(vocabulary.base))
-    return texts.drop("others").join(others, "doc_id", "left").join(scored, "doc_id", "left").select(
+    return texts.join(scored, "doc_id", "left").select(
         "doc_id", "n_tokens", known.alias("n_known"), F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + F.col("weights") + zero("gains") + zero("more_gains")).alias("score"),
+        base.alias("base_score"), (base + F.col("weights") + zero("gains")).alias("score"),
     )

@@ -209,11 +209,21 @@ def test_answers_come_back_once_for_each_text(spark, docs, monkeypatch):
     once = [(i, " ".join(f"w{i}x{k}" for k in range(100))) for i in range(30)]
     rows = spark.createDataFrame(once, "doc_id long, text string")
     assert score_texts(rows, rows).where("score < 0 and n_known = 101").count() == len(once)
-    tables = {tuple(df.columns): (df, done) for df, done in steps}
-    contexts, _ = tables["code", "n", "weight", "gain"]
-    assert "Join" not in contexts._jdf.queryExecution().optimizedPlan().toString()
-    _, answers = tables["doc_id", "logs", "code", "first", "second"]
-    assert answers.where("code = 0").count() == len(once)
+    assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df, _ in steps)
+    assert steps[-1][1].select("doc_id").count() == len(once)
+
+
+def test_rare_words_add_no_rows(spark, monkeypatch):
+    """Texts of words that came twice, and so aren't frequent, get one answer each too."""
+    steps, saved = [], language_model.saved
+    monkeypatch.setattr(language_model, "saved", lambda df, *name: steps.append(saved(df, *name)) or steps[-1])
+    monkeypatch.setattr(language_model, "PART_PAIRS", 500)
+    monkeypatch.setattr(language_model, "FREQUENT", 50)
+    twice = [(i, " ".join(f"w{i // 2}x{k}" for k in range(100))) for i in range(60)]
+    rows = spark.createDataFrame(twice, "doc_id long, text string")
+    assert score_texts(rows, rows).where("score < 0 and n_known = 101").count() == len(twice)
+    answers = [df for df in steps if "doc_id" in df.columns]
+    assert answers[-1].count() == len(twice)
 
 
 def test_pieces_equal_the_library():
